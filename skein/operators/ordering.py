@@ -133,7 +133,8 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
     aggs = [F.first(CNT).alias("cnt")]
     aggs += [F.sum(v).alias(f"sum_{v}") for v in sum_values]
     if dense_specs:
-        aggs.append(F.count_distinct(F.struct(*tie)).alias("distinct"))
+        # the largest local dense rank is the number of distinct peers in the slice
+        aggs.append(F.max(f"_loc_{dense_specs[0].out}").alias("distinct"))
     lag_values = sorted({s.value for s in specs if s.kind == "lag"})
     lead_values = sorted({s.value for s in specs if s.kind == "lead"})
     if max_lag:
@@ -208,8 +209,10 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
         fields.append(T.StructField(f"_after_{v}", _sum_type(df, v)))
     lag_struct = T.StructType([df.schema[v] for v in lag_values])
     lead_struct = T.StructType([df.schema[v] for v in lead_values])
-    fields.append(T.StructField("_tail", T.ArrayType(lag_struct)))
-    fields.append(T.StructField("_head", T.ArrayType(lead_struct)))
+    if max_lag:
+        fields.append(T.StructField("_tail", T.ArrayType(lag_struct)))
+    if max_lead:
+        fields.append(T.StructField("_head", T.ArrayType(lead_struct)))
     corr_rows = []
     for p in pids:
         lo, hi = lohi[p]
@@ -217,7 +220,7 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
         row = [p, lo, hi, b["cnt"], b["distinct"]]
         for v in sum_values:
             row += [b[f"sum_{v}"], a[f"sum_{v}"]]
-        row += [list(b["tail"]), list(a["head"])]
+        row += ([list(b["tail"])] if max_lag else []) + ([list(a["head"])] if max_lead else [])
         corr_rows.append(row)
     corr = spark.createDataFrame(corr_rows, T.StructType(fields))
     out = sliced.join(F.broadcast(corr), PID, "left")
@@ -240,18 +243,19 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
             nxt = F.when(is_last, F.col(f"_after_{s.value}"))
             results[s.out] = F.when(nxt.isNull(), loc).otherwise(F.coalesce(loc, F.lit(0)) + nxt)
         elif s.kind == "lag":
-            need = F.lit(s.offset) - rn + 1
+            need = (F.lit(s.offset) - rn + 1).cast("int")
             carried = F.when(is_first & (F.size("_tail") >= need),
                              F.try_element_at(F.col("_tail"), -need)[s.value])
             fallback = F.coalesce(carried, F.lit(s.default)) if s.default is not None else carried
             results[s.out] = F.when(rn > s.offset, loc).otherwise(fallback)
         elif s.kind == "lead":
-            need = F.lit(s.offset) - (cnt - rn)
+            need = (F.lit(s.offset) - (cnt - rn)).cast("int")
             carried = F.when(is_last & (F.size("_head") >= need),
                              F.try_element_at(F.col("_head"), need)[s.value])
             fallback = F.coalesce(carried, F.lit(s.default)) if s.default is not None else carried
             results[s.out] = F.when(cnt - rn >= s.offset, loc).otherwise(fallback)
-    drop = [PID, RN, CNT, "_lo", "_hi", "_cnt_before", "_distinct_before", "_tail", "_head"]
+    drop = [PID, RN, CNT, "_lo", "_hi", "_cnt_before", "_distinct_before"]
+    drop += (["_tail"] if max_lag else []) + (["_head"] if max_lead else [])
     drop += [f"_before_{v}" for v in sum_values] + [f"_after_{v}" for v in sum_values]
     drop += [f"_loc_{s.out}" for s in specs if s.kind != "row_number"]
     if CONST_GROUP in group:
