@@ -23,9 +23,19 @@ def duck(tables_dir: str, sql: str):
     return cols, [dict(zip(cols, r)) for r in rel.fetchall()]
 
 
-def norm(v):
+def norm(v, dtype=None):
+    """Plain, comparable Python values; ``dtype`` (the Spark type) tells structs from maps."""
+    from pyspark.sql import types as T
     if v is None:
         return None
+    if isinstance(dtype, T.StructType):
+        vals = list(v.values()) if isinstance(v, dict) else list(v)
+        return tuple(norm(x, f.dataType) for x, f in zip(vals, dtype.fields))
+    if isinstance(dtype, T.ArrayType) and isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(norm(x, dtype.elementType) for x in v)
+    if isinstance(dtype, T.MapType):
+        items = v.items() if isinstance(v, dict) else v
+        return tuple(sorted((norm(k, dtype.keyType), norm(x, dtype.valueType)) for k, x in items))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
@@ -76,8 +86,9 @@ def assert_matches(df, tables_dir: str, sql: str, tol: float = 1e-6, check_order
     got_rows = df.collect()
     got_cols = df.columns
     assert [c.lower() for c in got_cols] == [c.lower() for c in cols], (got_cols, cols)
-    got = [tuple(norm(r[c]) for c in got_cols) for r in got_rows]
-    exp = [tuple(norm(r[c]) for c in cols) for r in expected]
+    types = [f.dataType for f in df.schema.fields]
+    got = [tuple(norm(r[c], t) for c, t in zip(got_cols, types)) for r in got_rows]
+    exp = [tuple(norm(r[c], t) for c, t in zip(cols, types)) for r in expected]
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     if not check_order:
         got.sort(key=sort_key)
