@@ -295,7 +295,7 @@ def q_item_cf_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reference SQL
 
-_PLAYS_SQL = r"""
+RATES_CTE_SQL = r"""
 plays AS (
   SELECT regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS user_id,
          regexp_replace(music_id, '^\s+|\s+$', '', 'g') AS music_id,
@@ -312,9 +312,9 @@ rates AS (
   FROM per_song p JOIN totals t USING (user_id) WHERE t.t > 0
 )"""
 
-LISTEN_PREFERENCE_RATES_SQL = "WITH" + _PLAYS_SQL + "\nSELECT * FROM rates"
+LISTEN_PREFERENCE_RATES_SQL = "WITH" + RATES_CTE_SQL + "\nSELECT * FROM rates"
 
-_USER_SIM_SQL = _PLAYS_SQL + r""",
+_USER_SIM_SQL = RATES_CTE_SQL + r""",
 unorm AS (SELECT user_id, sqrt(sum(rate * rate)) AS n FROM rates GROUP BY ALL),
 usim AS (
   SELECT a.user_id, b.user_id AS sim_user_id,
@@ -363,7 +363,7 @@ USER_CF_RECALL_SQL = ("WITH" + _USER_SIM_SQL + _DETAIL_SQL.format(sims="usim")
 COHORT_USER_CF_RECALL_SQL = ("WITH" + _USER_SIM_SQL + _COHORT_SQL + _DETAIL_SQL.format(sims="csim")
                              + _TOP_SQL.format(date=RUN_DATE, n=10))
 
-_ITEM_SQL = _PLAYS_SQL + r""",
+_ITEM_SQL = RATES_CTE_SQL + r""",
 inorm AS (SELECT music_id, sqrt(sum(rate * rate)) AS n FROM rates GROUP BY ALL),
 isim AS (
   SELECT a.music_id, b.music_id AS sim_music_id,
