@@ -144,20 +144,34 @@ def item_similarity(rates: DataFrame, scale: float = 0.5) -> DataFrame:
 
 # ------------------------------------------------------------------ user-CF recall
 
-def user_cf_candidates(rates: DataFrame, sims: DataFrame) -> DataFrame:
-    """Every song of a similar user v that u never played, scored ``sim(u,v) * r(v,i)``."""
+def _neighbour_songs(rates: DataFrame, sims: DataFrame) -> DataFrame:
     theirs = rates.select(F.col("user_id").alias("sim_user_id"), "music_id",
                           F.col("rate").alias("_rv"))
-    cand = sims.join(theirs, "sim_user_id").select(
+    return sims.join(theirs, "sim_user_id").select(
         "user_id", "sim_user_id", "music_id", (F.col("sim") * F.col("_rv")).alias("score"))
+
+
+def user_cf_candidates(rates: DataFrame, sims: DataFrame) -> DataFrame:
+    """Every song of a similar user v that u never played, scored ``sim(u,v) * r(v,i)``."""
+    cand = _neighbour_songs(rates, sims)
     unseen = cand.join(rates.select("user_id", "music_id"), ["user_id", "music_id"], "left_anti")
     return unseen.select("user_id", "sim_user_id", "music_id", "score")
 
 
-def user_cf_top_n(candidates: DataFrame, n: int = 10) -> DataFrame:
-    """Sum candidate scores over similar users; keep each user's N best songs."""
-    summed = candidates.groupBy("user_id", "music_id").agg(F.sum("score").alias("score"))
-    return top_k_per_group(summed, ["user_id"],
+def user_cf_scores(rates: DataFrame, sims: DataFrame) -> DataFrame:
+    """``score(u,i) = sum over similar users v of sim(u,v) * r(v,i)`` for unplayed songs.
+
+    The sum runs before the anti-join: partial sums combine map-side, so only one
+    row per (user, song) is shuffled and checked against the user's plays.
+    """
+    summed = _neighbour_songs(rates, sims).groupBy("user_id", "music_id").agg(
+        F.sum("score").alias("score"))
+    return summed.join(rates.select("user_id", "music_id"), ["user_id", "music_id"], "left_anti")
+
+
+def user_cf_top_n(scores: DataFrame, n: int = 10) -> DataFrame:
+    """Each user's N best songs by summed score, ties by song id."""
+    return top_k_per_group(scores, ["user_id"],
                            [rank_key("score").desc(), F.col("music_id").asc()], n)
 
 
@@ -165,7 +179,7 @@ def user_cf_recall(rates: DataFrame, sims: DataFrame, table: str, run_date: str,
                    n: int = 10) -> DataFrame:
     """Write the day's user-CF recall into ``table`` (partition ``date``) and return it."""
     require_table(rates.sparkSession, table)
-    top = user_cf_top_n(user_cf_candidates(rates, sims), n)
+    top = user_cf_top_n(user_cf_scores(rates, sims), n)
     out = top.select("user_id", "music_id", "score", F.col("rank").cast("int").alias("rank"))
     return overwrite_partition(out, table, run_date)
 
