@@ -126,6 +126,28 @@ def table_lifecycle(profiles: DataFrame, orders: DataFrame, base: str) -> DataFr
     spark.sql(f"ALTER TABLE {db}.member_profiles_staged RENAME TO {managed}")
     log.append(("retype_column", managed, dict(spark.table(managed).dtypes)["age"],
                 spark.table(managed).count()))
+    spark.sql(f"INSERT INTO {managed} (user_id, gender, age, salary, nickname) VALUES "
+              "('added_1', 'f', 30, '5k-10k', NULL), ('added_2', 'm', 41, NULL, 'm2')")
+    log.append(("insert_values", managed, "two rows", spark.table(managed).count()))
+    # A managed table becomes external by rewriting it to a path and registering that path.
+    ext_path = f"{base}/profiles_ext"
+    spark.table(managed).write.format("orc").option("path", ext_path).saveAsTable(
+        f"{db}.member_profiles_ext")
+    log.append(("make_external", f"{db}.member_profiles_ext", ext_path,
+                spark.table(f"{db}.member_profiles_ext").count()))
+    parts = f"{db}.orders_by_dow"
+    spark.sql(f"CREATE TABLE {parts} (order_id STRING, user_id STRING, order_dow STRING) "
+              f"USING parquet PARTITIONED BY (order_dow)")
+    orders.select("order_id", "user_id").write.mode("overwrite").parquet(f"{base}/load_dow0")
+    loaded = spark.read.parquet(f"{base}/load_dow0")
+    view = _view(loaded)
+    spark.sql(f"INSERT OVERWRITE TABLE {parts} PARTITION (order_dow = '0') "
+              f"SELECT order_id, user_id FROM {view}")
+    spark.catalog.dropTempView(view)
+    log.append(("load_partition", parts, "order_dow=0 from files", spark.table(parts).count()))
+    spark.sql(f"INSERT OVERWRITE DIRECTORY '{base}/export' USING csv "
+              f"SELECT * FROM {managed}")
+    log.append(("export_directory", managed, f"{base}/export", spark.read.csv(f"{base}/export").count()))
     spark.sql(f"TRUNCATE TABLE {managed}")
     log.append(("truncate", managed, "rows removed, schema kept", spark.table(managed).count()))
     spark.sql(f"DROP TABLE {external}")

@@ -77,3 +77,12 @@ def test_old_changes_arriving_late_never_revive_a_deleted_row(spark):
     merge(late, 1)
     rows = {r.id: (r.name, r.seq) for r in changes.current_rows(spark, path).collect()}
     assert rows == {8: ("c", 11)}
+
+
+def test_schemaless_messages_keep_unknown_fields(spark):
+    rows = [_person(1, 5), (b"2", b' {"x": {"y": [1, 2]}} ', "other", 0, 2, None),
+            (b"3", b'{"id": 1', "other", 0, 3, None)]
+    df = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    out = events.json_messages(df).select(F.variant_get("message", "$.x.y[1]", "int").alias("v"),
+                                          F.col("message").isNull().alias("bad")).collect()
+    assert [(r.v, r.bad) for r in out] == [(None, False), (2, False), (None, True)]
