@@ -9,8 +9,8 @@ Scale notes:
   songs). Pairs are generated once (``a < b``), aggregated with map-side
   partial sums and mirrored afterwards, which halves the shuffle. Norms ride
   along on the rate rows, so the big pair table is never joined again.
-* Hot songs make the self-join skewed; that is left to adaptive execution's
-  skew-join splitting (a sort-merge join, never a broadcast of rates).
+* A hot song (or user) would make one task emit all of its pairs; the
+  self-join salts keys with many rows so their pairs spread over many tasks.
 * Per-user top-N uses ``row_number() <= N``, planned as a partial
   ``WindowGroupLimit`` before the shuffle.
 * Recall over "all unplayed songs" never builds users x songs: songs are ranked
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import parse_finite, strip_ws
 from skein.operators.ordering import WindowSpec, ordered_window, top_k_per_group
+from skein.operators.pairs import salted_self_pairs
 from skein.plans.recall_tables import ensure_table, overwrite_partition, require_table
 from skein.session import scratch_path
 from skein.sources.tables import read_table
@@ -74,11 +75,9 @@ def _pair_cosine(rates: DataFrame, entity: str, shared: str, extra_keys: list[st
     extra_keys = extra_keys or []
     normed = rates.withColumn(
         "_norm", F.sqrt(F.sum(F.col("rate") * F.col("rate")).over(Window.partitionBy(entity))))
-    a = normed.select(*[F.col(c) for c in [shared, *extra_keys]], F.col(entity).alias("_a"),
-                      F.col("rate").alias("_ra"), F.col("_norm").alias("_na"))
-    b = normed.select(*[F.col(c) for c in [shared, *extra_keys]], F.col(entity).alias("_b"),
-                      F.col("rate").alias("_rb"), F.col("_norm").alias("_nb"))
-    pairs = a.join(b, [shared, *extra_keys]).where(F.col("_a") < F.col("_b"))
+    pairs = salted_self_pairs(normed, [shared, *extra_keys], entity,
+                              {entity: "_a", "rate": "_ra", "_norm": "_na"},
+                              {entity: "_b", "rate": "_rb", "_norm": "_nb"})
     dots = pairs.groupBy("_a", "_b", *extra_keys).agg(
         F.sum(F.col("_ra") * F.col("_rb")).alias("_dot"),
         F.max("_na").alias("_na"), F.max("_nb").alias("_nb"))
@@ -120,12 +119,10 @@ def cohort_user_similarity(rates: DataFrame, profiles: DataFrame) -> DataFrame:
         "_norm", F.sqrt(F.sum(F.col("rate") * F.col("rate")).over(Window.partitionBy("user_id"))))
     keyed = normed.join(profile_cohorts(profiles), "user_id")
     cohort = ["gender", "age", "salary"]
-    a = keyed.select("music_id", *cohort, F.col("user_id").alias("_a"),
-                     F.col("rate").alias("_ra"), F.col("_norm").alias("_na"))
-    b = keyed.select("music_id", *cohort, F.col("user_id").alias("_b"),
-                     F.col("rate").alias("_rb"), F.col("_norm").alias("_nb"))
-    dots = (a.join(b, ["music_id", *cohort]).where(F.col("_a") < F.col("_b"))
-            .groupBy("_a", "_b", *cohort)
+    pairs = salted_self_pairs(keyed, ["music_id", *cohort], "user_id",
+                              {"user_id": "_a", "rate": "_ra", "_norm": "_na"},
+                              {"user_id": "_b", "rate": "_rb", "_norm": "_nb"})
+    dots = (pairs.groupBy("_a", "_b", *cohort)
             .agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot"),
                  F.max("_na").alias("_na"), F.max("_nb").alias("_nb"))
             .groupBy("_a", "_b")
