@@ -238,3 +238,21 @@ s AS (SELECT *, CASE WHEN views = 0 OR clicks = 0 THEN 0.0 ELSE
          - 1.96 * sqrt((clicks / views * (1 - clicks / views) + 1.96 * 1.96 / (4 * views)) / views))
         / (1 + 1.96 * 1.96 / views) END AS wilson FROM a)
 SELECT newsid, views, clicks, wilson, CAST(rank() OVER (ORDER BY wilson DESC) AS INTEGER) AS rank FROM s"""
+
+
+def position_click_rates(log: DataFrame) -> DataFrame:
+    """Views, clicks and click-through rate per feed slot, one row per distinct log id."""
+    rows = dedup_ids(log.select("id", "pos", "target").where(F.col("target").isin(0, 1)))
+    agg = rows.groupBy("pos").agg(F.count(F.lit(1)).alias("views"),
+                                  F.count_if(F.col("target") == 1).alias("clicks"))
+    return agg.withColumn("ctr", F.col("clicks") / F.col("views"))
+
+
+def q_position_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return position_click_rates(_log(spark, tables_dir))
+
+
+POSITION_CLICK_RATES_SQL = """
+SELECT pos, count(*) AS views, count(*) FILTER (WHERE target = 1) AS clicks,
+       count(*) FILTER (WHERE target = 1) / count(*) AS ctr
+FROM (SELECT DISTINCT id, pos, target FROM click_log WHERE target IN (0, 1)) GROUP BY pos"""

@@ -415,3 +415,42 @@ SELECT user_id, music_id, score, rank, '{RUN_DATE}' AS date FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY user_id
                  ORDER BY round(score, 9) DESC, music_id) AS INTEGER) AS rank FROM cand)
 WHERE rank <= 30"""
+
+
+# ------------------------------------------------------------ hour-of-day profile
+
+def listen_hour_profile(listen: DataFrame) -> DataFrame:
+    """Valid plays and seconds per user and hour of day (0-23), with the hour's share of the
+    user's seconds. Plays with a blank or out-of-range hour are left out."""
+    hour = F.col("duration_hour")
+    parsed = listen.select("*", F.when(strip_ws(hour).rlike("^[0-9]{1,2}$"),
+                                       strip_ws(hour).cast("int")).alias("hour"))
+    seconds = parse_finite(strip_ws("remaintime"))
+    plays = (parsed.where(F.col("hour").between(0, 23))
+             .select(strip_ws("user_id").alias("user_id"), F.col("hour").alias("_h"),
+                     seconds.alias("seconds"))
+             .where((F.col("seconds") >= 0) & (F.col("seconds") < float("inf"))))
+    per_hour = plays.groupBy("user_id", "_h").agg(F.count(F.lit(1)).alias("plays"),
+                                                  F.sum("seconds").alias("seconds"))
+    total = F.sum("seconds").over(Window.partitionBy("user_id"))
+    return per_hour.select("user_id", F.col("_h").alias("hour"), "plays", "seconds",
+                           F.try_divide(F.col("seconds"), total).alias("share"))
+
+
+def q_listen_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listen_hour_profile(read_table(spark, tables_dir, "user_listen"))
+
+
+LISTEN_HOUR_PROFILE_SQL = r"""
+WITH p AS (
+  SELECT regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS user_id,
+         CAST(regexp_replace(duration_hour, '^\s+|\s+$', '', 'g') AS INTEGER) AS hour,
+         TRY_CAST(regexp_replace(remaintime, '^\s+|\s+$', '', 'g') AS DOUBLE) AS seconds
+  FROM user_listen
+  WHERE regexp_matches(regexp_replace(duration_hour, '^\s+|\s+$', '', 'g'), '^[0-9]{1,2}$')
+    AND regexp_matches(regexp_replace(remaintime, '^\s+|\s+$', '', 'g'),
+                       '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')),
+v AS (SELECT * FROM p WHERE hour BETWEEN 0 AND 23 AND seconds >= 0 AND isfinite(seconds)),
+h AS (SELECT user_id, hour, count(*) AS plays, sum(seconds) AS seconds FROM v GROUP BY ALL)
+SELECT user_id, hour, plays, seconds, seconds / nullif(sum(seconds) OVER (PARTITION BY user_id), 0) AS share
+FROM h"""
