@@ -116,9 +116,6 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
     # Boundary slices: the smallest and largest group of every partition.
     gstruct = F.struct(*gcols)
     bounds = sliced.groupBy(PID).agg(F.min(gstruct).alias("lo"), F.max(gstruct).alias("hi")).collect()
-    if not bounds:
-        return sliced.drop(PID, RN, CNT, *[f"_loc_{s.out}" for s in specs],
-                           *([CONST_GROUP] if CONST_GROUP in group else []))
     key_schema = T.StructType([T.StructField(PID, T.IntegerType())] +
                               [df.schema[g] for g in group])
     key_rows = set()

@@ -60,3 +60,13 @@ def test_top_k_per_group_keeps_all_when_k_is_zero(spark):
     assert top_k_per_group(df, ["g"], [F.col("v").desc()], 0).count() == 3
     top = top_k_per_group(df, ["g"], [F.col("v").desc()], 1).collect()
     assert sorted((r["g"], r["v"]) for r in top) == [("a", 2), ("b", 3)]
+
+
+def test_ordered_window_on_empty_input_keeps_its_columns(spark):
+    df = spark.createDataFrame([], "g string, k int, v int")
+    order = [F.col("k").asc()]
+    out = ordered_window(df, ["g"], order, order, [
+        WindowSpec("rn", "row_number"), WindowSpec("s", "sum_rows", "v"),
+        WindowSpec("p", "lag", "v", 1, 0), WindowSpec("n", "lead", "v", 1)])
+    assert out.columns == ["g", "k", "v", "rn", "s", "p", "n"] and out.count() == 0
+    assert global_rank(df, order).count() == 0
