@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import parse_finite, strip_ws
+from skein.operators.joins import size_checked_join
 from skein.operators.ordering import WindowSpec, ordered_window, top_k_per_group
 from skein.operators.pairs import salted_self_pairs
 from skein.plans.recall_tables import ensure_table, overwrite_partition, require_table
@@ -222,7 +223,8 @@ def top_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, n: int,
     ranked = ranked.withColumn("_block", F.floor((F.col("_g") - 1) / block))
     wants = users.select("user_id", (F.col("history") + n).alias("_limit")).withColumn(
         "_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_limit") - 1) / block))))
-    cand = wants.join(ranked, "_block").where(F.col("_g") <= F.col("_limit"))
+    # every user wants block 0, so the song side goes to all tasks when it is small enough
+    cand = size_checked_join(wants, ranked, ["_block"]).where(F.col("_g") <= F.col("_limit"))
     cand = cand.join(seen, ["user_id", "music_id"], "left_anti")
     return top_k_per_group(cand, ["user_id"], [F.col("_g").asc()], n, rank_col).drop(
         "_block", "_limit", "_g")
