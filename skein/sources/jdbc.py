@@ -2,7 +2,9 @@
 
 Reads split the key range into ``partitions`` parallel queries. The writer is a
 ``foreachBatch`` step that turns empty strings into NULL and appends the batch;
-it skips batch ids it has already written, as recorded in ``batch_log``.
+it skips batch ids already recorded in ``batch_log``. A failure between the
+insert and the record can still repeat one batch, so target tables should
+carry a key that the database deduplicates on.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def blank_to_null(df: DataFrame) -> DataFrame:
 
 
 class JdbcBatchWriter:
-    """``foreachBatch`` step appending each micro-batch to a JDBC table once."""
+    """``foreachBatch`` step appending each micro-batch to a JDBC table."""
 
     def __init__(self, url: str, table: str, properties: dict, batch_log: str):
         self.url, self.table, self.properties, self.batch_log = url, table, properties, batch_log
