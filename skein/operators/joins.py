@@ -18,3 +18,14 @@ def size_checked_join(big: DataFrame, small: DataFrame, on: list[str], how: str
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def attach_group_total(df: DataFrame, keys: list[str], value, out: str,
+                       max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Add the per-group sum of ``value`` to every row.
+
+    The sum is a partial-aggregated ``groupBy`` joined back on the keys, not a
+    window, so a hot group is never gathered into one task.
+    """
+    totals = df.groupBy(*keys).agg(F.sum(value).alias(out))
+    return size_checked_join(df, totals, keys, "inner", max_rows)

@@ -20,11 +20,11 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.text import parse_finite, strip_ws
-from skein.operators.joins import size_checked_join
+from skein.operators.joins import attach_group_total, size_checked_join
 from skein.operators.ordering import WindowSpec, ordered_window, top_k_per_group
 from skein.operators.pairs import salted_self_pairs
 from skein.plans.recall_tables import ensure_table, overwrite_partition, require_table
@@ -53,8 +53,7 @@ def valid_plays(listen: DataFrame) -> DataFrame:
 def preference_rates(plays: DataFrame) -> DataFrame:
     """``(user_id, music_id, rate)``: seconds on the song / all the user's seconds."""
     per_song = plays.groupBy("user_id", "music_id").agg(F.sum("seconds").alias("seconds"))
-    total = F.sum("seconds").over(Window.partitionBy("user_id"))
-    return (per_song.withColumn("_total", total)
+    return (attach_group_total(per_song, ["user_id"], "seconds", "_total")
             .where(F.col("_total") > 0)
             .select("user_id", "music_id", (F.col("seconds") / F.col("_total")).alias("rate")))
 
@@ -65,6 +64,13 @@ def listen_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------- similarity
 
+def with_norm(rates: DataFrame, entity: str) -> DataFrame:
+    """``_norm`` = Euclidean norm of the entity's rates, over all of its rows."""
+    squared = rates.withColumn("_sq", F.col("rate") * F.col("rate"))
+    return (attach_group_total(squared, [entity], "_sq", "_ss")
+            .withColumn("_norm", F.sqrt("_ss")).drop("_sq", "_ss"))
+
+
 def _pair_cosine(rates: DataFrame, entity: str, shared: str, extra_keys: list[str] | None = None
                  ) -> DataFrame:
     """Cosine over ``shared`` between ``entity`` values; one row per unordered pair a < b.
@@ -74,8 +80,7 @@ def _pair_cosine(rates: DataFrame, entity: str, shared: str, extra_keys: list[st
     several such keys keeps one dot product, which is the same under each.
     """
     extra_keys = extra_keys or []
-    normed = rates.withColumn(
-        "_norm", F.sqrt(F.sum(F.col("rate") * F.col("rate")).over(Window.partitionBy(entity))))
+    normed = with_norm(rates, entity)
     pairs = salted_self_pairs(normed, [shared, *extra_keys], entity,
                               {entity: "_a", "rate": "_ra", "_norm": "_na"},
                               {entity: "_b", "rate": "_rb", "_norm": "_nb"})
@@ -116,8 +121,7 @@ def cohort_user_similarity(rates: DataFrame, profiles: DataFrame) -> DataFrame:
     Cohort columns join the song key, so only same-cohort pairs are generated.
     """
     # norms must cover all of a user's songs, so compute them before the cohort join
-    normed = rates.withColumn(
-        "_norm", F.sqrt(F.sum(F.col("rate") * F.col("rate")).over(Window.partitionBy("user_id"))))
+    normed = with_norm(rates, "user_id")
     keyed = normed.join(profile_cohorts(profiles), "user_id")
     cohort = ["gender", "age", "salary"]
     pairs = salted_self_pairs(keyed, ["music_id", *cohort], "user_id",
@@ -434,9 +438,9 @@ def listen_hour_profile(listen: DataFrame) -> DataFrame:
              .where((F.col("seconds") >= 0) & (F.col("seconds") < float("inf"))))
     per_hour = plays.groupBy("user_id", "_h").agg(F.count(F.lit(1)).alias("plays"),
                                                   F.sum("seconds").alias("seconds"))
-    total = F.sum("seconds").over(Window.partitionBy("user_id"))
+    per_hour = attach_group_total(per_hour, ["user_id"], "seconds", "_total")
     return per_hour.select("user_id", F.col("_h").alias("hour"), "plays", "seconds",
-                           F.try_divide(F.col("seconds"), total).alias("share"))
+                           F.try_divide(F.col("seconds"), F.col("_total")).alias("share"))
 
 
 def q_listen_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
