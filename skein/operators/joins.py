@@ -1,4 +1,4 @@
-"""Joins whose broadcast side is checked before it is broadcast."""
+"""Joins whose broadcast side is checked before it is broadcast, and group totals."""
 
 from __future__ import annotations
 
@@ -20,12 +20,14 @@ def size_checked_join(big: DataFrame, small: DataFrame, on: list[str], how: str
     return big.join(small, on, how)
 
 
-def attach_group_total(df: DataFrame, keys: list[str], value, out: str,
-                       max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def attach_group_total(df: DataFrame, keys: list[str], value, out: str) -> DataFrame:
     """Add the per-group sum of ``value`` to every row.
 
     The sum is a partial-aggregated ``groupBy`` joined back on the keys, not a
-    window, so a hot group is never gathered into one task.
+    window, so a hot group is never gathered into one task. Adaptive execution
+    sizes the totals at run time: a small table is broadcast and the rows are
+    read where they are; a large one is a sort-merge join whose hot keys are
+    split by skew-join handling. No extra job runs to decide.
     """
     totals = df.groupBy(*keys).agg(F.sum(value).alias(out))
-    return size_checked_join(df, totals, keys, "inner", max_rows)
+    return df.join(totals, keys)
