@@ -31,3 +31,8 @@ def attach_group_total(df: DataFrame, keys: list[str], value, out: str) -> DataF
     """
     totals = df.groupBy(*keys).agg(F.sum(value).alias(out))
     return df.join(totals, keys)
+
+
+def suffix_columns(df: DataFrame, suffix: str = "Copy") -> DataFrame:
+    """Rename every column with ``suffix``, so a frame can be joined to itself unambiguously."""
+    return df.withColumnsRenamed({c: f"{c}{suffix}" for c in df.columns})

@@ -63,3 +63,12 @@ def with_retries(start, retries: int = 3, delay_seconds: float = 2.0):
                 raise
             time.sleep(delay_seconds)
     return None
+
+
+def preview(stream: DataFrame, name: str, mode: str = "append") -> DataFrame:
+    """Run a stream over what is available into an in-memory table named ``name`` and
+    return that table, for looking at a stream while developing it."""
+    q = (stream.writeStream.format("memory").queryName(name).outputMode(mode)
+         .trigger(availableNow=True).start())
+    run_available(q)
+    return stream.sparkSession.table(name)

@@ -70,3 +70,10 @@ def test_ordered_window_on_empty_input_keeps_its_columns(spark):
         WindowSpec("p", "lag", "v", 1, 0), WindowSpec("n", "lead", "v", 1)])
     assert out.columns == ["g", "k", "v", "rn", "s", "p", "n"] and out.count() == 0
     assert global_rank(df, order).count() == 0
+
+
+def test_suffix_columns_allows_a_self_join(spark):
+    from skein.operators.joins import suffix_columns
+    df = spark.createDataFrame([(1, "a"), (2, "a")], "id int, k string")
+    pairs = df.join(suffix_columns(df), F.col("k") == F.col("kCopy")).where(F.col("id") < F.col("idCopy"))
+    assert [(r.id, r.idCopy) for r in pairs.collect()] == [(1, 2)]

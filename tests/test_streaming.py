@@ -86,3 +86,10 @@ def test_schemaless_messages_keep_unknown_fields(spark):
     out = events.json_messages(df).select(F.variant_get("message", "$.x.y[1]", "int").alias("v"),
                                           F.col("message").isNull().alias("bad")).collect()
     assert [(r.v, r.bad) for r in out] == [(None, False), (2, False), (None, True)]
+
+
+def test_preview_shows_the_stream(spark):
+    from skein.streaming.sinks import preview
+    folder = _write_batches(spark, [[1, 2]])
+    records = read_topic_stream(spark, "parquet", {"recursiveFileLookup": "true"}, folder, TOPIC_SCHEMA)
+    assert preview(events.person_events(records), "preview_test").count() == 2
