@@ -48,7 +48,8 @@ def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int,
 class WindowSpec:
     """One output column of ``ordered_window``.
 
-    kind: row_number | rank | dense_rank | sum_rows | sum_range | sum_remaining | lag | lead
+    kind: row_number | rank | dense_rank | sum_rows | sum_range | sum_remaining | lag | lead |
+    max_before (largest value over the earlier rows of the group, NULL for the first)
     """
 
     out: str
@@ -104,6 +105,8 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
                 w_tie.rangeBetween(Window.unboundedPreceding, Window.currentRow))
         elif s.kind == "sum_remaining":
             local[tmp] = F.sum(s.value).over(w.rowsBetween(0, Window.unboundedFollowing))
+        elif s.kind == "max_before":
+            local[tmp] = F.max(s.value).over(w.rowsBetween(Window.unboundedPreceding, -1))
         elif s.kind == "lag":
             local[tmp] = F.lag(s.value, s.offset).over(w)
         elif s.kind == "lead":
@@ -126,9 +129,11 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
     edge = sliced.join(F.broadcast(keys), [PID, *group], "left_semi")
 
     sum_values = sorted({s.value for s in specs if s.kind in ("sum_rows", "sum_range", "sum_remaining")})
+    max_values = sorted({s.value for s in specs if s.kind == "max_before"})
     dense_specs = [s for s in specs if s.kind == "dense_rank"]
     aggs = [F.first(CNT).alias("cnt")]
     aggs += [F.sum(v).alias(f"sum_{v}") for v in sum_values]
+    aggs += [F.max(v).alias(f"max_{v}") for v in max_values]
     if dense_specs:
         # the largest local dense rank is the number of distinct peers in the slice
         aggs.append(F.max(f"_loc_{dense_specs[0].out}").alias("distinct"))
@@ -150,7 +155,14 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
 
     def zero():
         return {"cnt": 0, "distinct": 0, **{f"sum_{v}": None for v in sum_values},
-                "tail": [], "head": []}
+                **{f"max_{v}": None for v in max_values}, "tail": [], "head": []}
+
+    def add_max(a, b):
+        if a is None:
+            return b
+        if b is None:
+            return a
+        return max(a, b)
 
     def add_sum(a, b):
         if a is None:
@@ -172,6 +184,7 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
             "cnt": base["cnt"] + seg_hi["cnt"],
             "distinct": base["distinct"] + (seg_hi["distinct"] if dense_specs else 0),
             **{f"sum_{v}": add_sum(base[f"sum_{v}"], seg_hi[f"sum_{v}"]) for v in sum_values},
+            **{f"max_{v}": add_max(base[f"max_{v}"], seg_hi[f"max_{v}"]) for v in max_values},
             "tail": (base["tail"] + [tuple(x[v] for v in lag_values) for x in rows])[-max_lag:]
             if max_lag else [],
             "head": [],
@@ -204,6 +217,8 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
     for v in sum_values:
         fields.append(T.StructField(f"_before_{v}", _sum_type(df, v)))
         fields.append(T.StructField(f"_after_{v}", _sum_type(df, v)))
+    for v in max_values:
+        fields.append(T.StructField(f"_maxbefore_{v}", df.schema[v].dataType))
     lag_struct = T.StructType([df.schema[v] for v in lag_values])
     lead_struct = T.StructType([df.schema[v] for v in lead_values])
     if max_lag:
@@ -217,6 +232,8 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
         row = [p, lo, hi, b["cnt"], b["distinct"]]
         for v in sum_values:
             row += [b[f"sum_{v}"], a[f"sum_{v}"]]
+        for v in max_values:
+            row += [b[f"max_{v}"]]
         row += ([list(b["tail"])] if max_lag else []) + ([list(a["head"])] if max_lead else [])
         corr_rows.append(row)
     corr = spark.createDataFrame(corr_rows, T.StructType(fields))
@@ -239,6 +256,9 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
         elif s.kind == "sum_remaining":
             nxt = F.when(is_last, F.col(f"_after_{s.value}"))
             results[s.out] = F.when(nxt.isNull(), loc).otherwise(F.coalesce(loc, F.lit(0)) + nxt)
+        elif s.kind == "max_before":
+            prev = F.when(is_first, F.col(f"_maxbefore_{s.value}"))
+            results[s.out] = F.greatest(loc, prev)
         elif s.kind == "lag":
             need = (F.lit(s.offset) - rn + 1).cast("int")
             carried = F.when(is_first & (F.size("_tail") >= need),
@@ -254,6 +274,7 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
     drop = [PID, RN, CNT, "_lo", "_hi", "_cnt_before", "_distinct_before"]
     drop += (["_tail"] if max_lag else []) + (["_head"] if max_lead else [])
     drop += [f"_before_{v}" for v in sum_values] + [f"_after_{v}" for v in sum_values]
+    drop += [f"_maxbefore_{v}" for v in max_values]
     drop += [f"_loc_{s.out}" for s in specs if s.kind != "row_number"]
     if CONST_GROUP in group:
         drop.append(CONST_GROUP)

@@ -41,7 +41,8 @@ PERSON_COLUMNS = "partition int, offset bigint, id bigint, age int, name string,
 def _decoded(records: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
     text = strip_ws(F.decode(F.col("value"), "UTF-8"))
     return records.where(F.col("topic") == topic).select(
-        "partition", "offset", F.from_json(text, schema).alias("j"))
+        "partition", "offset", F.col("timestamp").alias("append_time"),
+        F.from_json(text, schema).alias("j"))
 
 
 def json_messages(records: DataFrame) -> DataFrame:
@@ -54,14 +55,18 @@ def _j(name: str) -> Column:
     return F.col(f"j.{name}")
 
 
-def person_events(records: DataFrame) -> DataFrame:
-    """Valid person records: every field present, a non-blank name; redeliveries kept."""
+def person_events(records: DataFrame, append_time: bool = False) -> DataFrame:
+    """Valid person records: every field present, a non-blank name; redeliveries kept.
+
+    ``append_time`` also keeps the topic's append timestamp of each record.
+    """
     d = _decoded(records, PERSON_TOPIC, PERSON_SCHEMA)
     ok = (_j("id").isNotNull() & _j("age").isNotNull() & _j("name").isNotNull()
           & _j("address").isNotNull() & _j("timestamp").isNotNull() & ~is_blank(_j("name")))
+    extra = ["append_time"] if append_time else []
     return d.where(ok).select("partition", "offset", _j("id").alias("id"), _j("age").alias("age"),
                               _j("name").alias("name"), _j("address").alias("address"),
-                              F.timestamp_millis(_j("timestamp")).alias("event_time"))
+                              F.timestamp_millis(_j("timestamp")).alias("event_time"), *extra)
 
 
 def order_events(records: DataFrame) -> DataFrame:
@@ -185,6 +190,38 @@ def q_order_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_result(spark, agg, ["name", "type"], "order_totals")
 
 
+def late_event_report(events: DataFrame, size_seconds: int = 10, delay_seconds: int = 120
+                      ) -> DataFrame:
+    """Per event-time window: records, records a stream would drop as late, and the worst miss.
+
+    Records are taken in append order (append time, partition, offset). A record
+    is late when the largest event time appended before it, minus the delay, is
+    at or after its window's end. The running maximum runs in range slices of
+    the append order, so no single task holds the whole topic.
+    """
+    from skein.operators.ordering import WindowSpec, ordered_window
+    order = [F.col("append_time").asc(), F.col("partition").asc(), F.col("offset").asc()]
+    us = events.withColumn("_et", F.unix_micros("event_time"))
+    seen = ordered_window(us, [], order, order, [WindowSpec("_prev", "max_before", "_et")])
+    size = size_seconds * 1_000_000
+    start = F.floor(F.col("_et") / size) * size
+    miss = F.col("_prev") - F.lit(delay_seconds * 1_000_000) - (start + size)
+    tagged = seen.select(start.alias("_start"), miss.alias("_miss"))
+    late = F.col("_miss") >= 0
+    agg = tagged.groupBy("_start").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late"),
+        (F.max(F.when(late, F.col("_miss"))) / 1_000_000).alias("worst_miss_seconds"))
+    return agg.select(F.timestamp_micros("_start").alias("window_start"),
+                      F.timestamp_micros(F.col("_start") + size).alias("window_end"),
+                      "records", "late", (F.col("records") - F.col("late")).alias("kept"),
+                      "worst_miss_seconds")
+
+
+def q_late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skein.sources.tables import read_table
+    return late_event_report(person_events(read_table(spark, tables_dir, "topic_log"), append_time=True))
+
+
 def topic_tail(records: DataFrame, n: int = 100) -> DataFrame:
     """Offset range of every topic partition and its ``n`` latest records, decoded."""
     from skein.operators.ordering import top_k_per_group
@@ -310,14 +347,15 @@ _PERSONS_SQL = r"""
 persons AS (
   SELECT partition, "offset", TRY_CAST(j->>'id' AS BIGINT) AS id, TRY_CAST(j->>'age' AS INTEGER) AS age,
          j->>'name' AS name, j->>'address' AS address,
-         make_timestamp(TRY_CAST(j->>'timestamp' AS BIGINT) * 1000) AS event_time
-  FROM (SELECT partition, "offset", TRY_CAST(regexp_replace(try(decode(value)), '^\s+|\s+$', '', 'g') AS JSON) AS j
+         make_timestamp(TRY_CAST(j->>'timestamp' AS BIGINT) * 1000) AS event_time, append_time
+  FROM (SELECT partition, "offset", timestamp AS append_time, TRY_CAST(regexp_replace(try(decode(value)), '^\s+|\s+$', '', 'g') AS JSON) AS j
         FROM topic_log WHERE topic = 'person_events')
   WHERE json_type(j->'id') IN ('BIGINT', 'UBIGINT') AND json_type(j->'age') IN ('BIGINT', 'UBIGINT')
     AND json_type(j->'name') = 'VARCHAR' AND json_type(j->'address') = 'VARCHAR'
     AND json_type(j->'timestamp') IN ('BIGINT', 'UBIGINT') AND regexp_matches(j->>'name', '\S'))"""
 
-TOPIC_PERSON_EVENTS_SQL = "WITH" + _PERSONS_SQL + "\nSELECT * FROM persons"
+TOPIC_PERSON_EVENTS_SQL = ("WITH" + _PERSONS_SQL + "\nSELECT partition, \"offset\", id, age, name, address, "
+                           "event_time FROM persons")
 
 
 def _window_sql(size_s: int, key: str) -> str:
@@ -393,3 +431,16 @@ SELECT time_bucket(INTERVAL 1 SECOND, event_time) AS window_start,
        coalesce(list(id ORDER BY id) FILTER (WHERE side = 'p'), []::BIGINT[]) AS person_ids,
        coalesce(list(id ORDER BY id) FILTER (WHERE side = 'o'), []::BIGINT[]) AS order_ids
 FROM both_sides GROUP BY ALL"""
+
+LATE_EVENT_REPORT_SQL = "WITH" + _PERSONS_SQL + """,
+seen AS (SELECT epoch_us(event_time) AS et,
+                max(epoch_us(event_time)) OVER (ORDER BY append_time, partition, "offset"
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM persons),
+tagged AS (SELECT floor(et / 10000000) * 10000000 AS s,
+                  prev - 120000000 - (floor(et / 10000000) * 10000000 + 10000000) AS miss FROM seen)
+SELECT make_timestamp(CAST(s AS BIGINT)) AS window_start,
+       make_timestamp(CAST(s + 10000000 AS BIGINT)) AS window_end,
+       count(*) AS records, count(*) FILTER (WHERE miss >= 0) AS late,
+       count(*) - count(*) FILTER (WHERE miss >= 0) AS kept,
+       max(miss) FILTER (WHERE miss >= 0) / 1000000 AS worst_miss_seconds
+FROM tagged GROUP BY s"""

@@ -28,7 +28,8 @@ def test_ordered_window_matches_plain_window(spark):
         WindowSpec("srows", "sum_rows", "v"), WindowSpec("srange", "sum_range", "v"),
         WindowSpec("srem", "sum_remaining", "v"), WindowSpec("lag1", "lag", "v", 1),
         WindowSpec("lag2", "lag", "v", 2, -1), WindowSpec("lead1", "lead", "v", 1),
-        WindowSpec("lead2", "lead", "v", 2)], num_partitions=11)
+        WindowSpec("lead2", "lead", "v", 2), WindowSpec("mx", "max_before", "v")],
+        num_partitions=11)
     w = Window.partitionBy("g").orderBy(*order)
     wt = Window.partitionBy("g").orderBy(*tie)
     exp = df.select(
@@ -38,7 +39,8 @@ def test_ordered_window_matches_plain_window(spark):
         F.sum("v").over(wt.rangeBetween(Window.unboundedPreceding, 0)).alias("srange"),
         F.sum("v").over(w.rowsBetween(0, Window.unboundedFollowing)).alias("srem"),
         F.lag("v", 1).over(w).alias("lag1"), F.lag("v", 2, -1).over(w).alias("lag2"),
-        F.lead("v", 1).over(w).alias("lead1"), F.lead("v", 2).over(w).alias("lead2"))
+        F.lead("v", 1).over(w).alias("lead1"), F.lead("v", 2).over(w).alias("lead2"),
+        F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("mx"))
     cols = exp.columns
     key = ["g", "rn"]
     a = [tuple(r) for r in got.select(*cols).orderBy(*key).collect()]
