@@ -190,14 +190,13 @@ def q_order_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_result(spark, agg, ["name", "type"], "order_totals")
 
 
-def late_event_report(events: DataFrame, size_seconds: int = 10, delay_seconds: int = 120
-                      ) -> DataFrame:
-    """Per event-time window: records, records a stream would drop as late, and the worst miss.
+def tag_late(events: DataFrame, size_seconds: int, delay_seconds: int) -> DataFrame:
+    """Tag each record with its window start (``_start``, epoch microseconds) and ``_miss``:
+    how far, in microseconds, the largest event time appended before it, minus the delay,
+    is past its window's end. ``_miss >= 0`` marks a record a watermark drops as late.
 
-    Records are taken in append order (append time, partition, offset). A record
-    is late when the largest event time appended before it, minus the delay, is
-    at or after its window's end. The running maximum runs in range slices of
-    the append order, so no single task holds the whole topic.
+    Records are taken in append order (append time, partition, offset); the running
+    maximum runs in range slices of that order, so no single task holds the whole topic.
     """
     from skein.operators.ordering import WindowSpec, ordered_window
     order = [F.col("append_time").asc(), F.col("partition").asc(), F.col("offset").asc()]
@@ -206,9 +205,15 @@ def late_event_report(events: DataFrame, size_seconds: int = 10, delay_seconds:
     size = size_seconds * 1_000_000
     start = F.floor(F.col("_et") / size) * size
     miss = F.col("_prev") - F.lit(delay_seconds * 1_000_000) - (start + size)
-    tagged = seen.select(start.alias("_start"), miss.alias("_miss"))
+    return seen.withColumn("_start", start).withColumn("_miss", miss).drop("_et", "_prev")
+
+
+def late_event_report(events: DataFrame, size_seconds: int = 10, delay_seconds: int = 120
+                      ) -> DataFrame:
+    """Per event-time window: records, records a stream would drop as late, and the worst miss."""
+    size = size_seconds * 1_000_000
     late = F.col("_miss") >= 0
-    agg = tagged.groupBy("_start").agg(
+    agg = tag_late(events, size_seconds, delay_seconds).groupBy("_start").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late"),
         (F.max(F.when(late, F.col("_miss"))) / 1_000_000).alias("worst_miss_seconds"))
     return agg.select(F.timestamp_micros("_start").alias("window_start"),

@@ -93,3 +93,21 @@ def test_preview_shows_the_stream(spark):
     folder = _write_batches(spark, [[1, 2]])
     records = read_topic_stream(spark, "parquet", {"recursiveFileLookup": "true"}, folder, TOPIC_SCHEMA)
     assert preview(events.person_events(records), "preview_test").count() == 2
+
+
+def test_stream_window_counts_lie_between_exact_and_no_drop(spark, sf01):
+    from skein.sources.tables import read_table
+    persons = events.person_events(read_table(spark, sf01, "topic_log"), append_time=True)
+    cases = [(events.q_person_counts_by_name, 10, 120, "name"),
+             (events.q_person_counts_by_age, 60, 0, "age"),
+             (events.q_address_window_summary, 5, 0, "address")]
+    for job, size, delay, key in cases:
+        tagged = events.tag_late(persons, size, delay)
+        bounds = tagged.groupBy("_start", key).agg(
+            F.count(F.lit(1)).alias("all"), F.count_if(F.col("_miss").isNull() | (F.col("_miss") < 0))
+            .alias("exact")).collect()
+        got = {(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000), r[key]): r.n
+               for r in job(spark, sf01).collect()}
+        for b in bounds:
+            n = got.get((b["_start"], b[key]), 0)
+            assert b["exact"] <= n <= b["all"], (job.__name__, b, n)
