@@ -166,22 +166,27 @@ def _log(spark, tables_dir):
 
 
 def q_user_click_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user click rate, exposure, latest news and most-used device."""
     return user_profile(_log(spark, tables_dir))
 
 
 def q_daily_network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions per day with a count column per network type."""
     return daily_network_counts(_log(spark, tables_dir))
 
 
 def q_user_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user map of device model to impressions, merged from daily maps."""
     return user_device_counts(_log(spark, tables_dir))
 
 
 def q_click_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table-wide line, id, click, view and other counts of the impression log."""
     return click_totals(_log(spark, tables_dir))
 
 
 def q_wilson_news_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News items ranked by the Wilson lower bound of their click-through rate."""
     return wilson_ranking(_log(spark, tables_dir))
 
 
@@ -249,6 +254,7 @@ def position_click_rates(log: DataFrame) -> DataFrame:
 
 
 def q_position_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, clicks and click-through rate per feed slot."""
     return position_click_rates(_log(spark, tables_dir))
 
 

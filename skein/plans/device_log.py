@@ -48,6 +48,7 @@ def write_records(records: DataFrame, path: str) -> None:
 
 
 def q_device_log_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start-up reports as U+0001-joined records, also written as text files."""
     records = flatten_reports(read_table(spark, tables_dir, "device_log"))
     write_records(records, scratch_path(spark, "device_records"))
     return records

@@ -141,15 +141,18 @@ def _points(spark, d):
 
 
 def q_kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three k-means centres of the feature vectors."""
     return kmeans_fit(_points(spark, tables_dir))
 
 
 def q_kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest fitted centre of every point."""
     pts = _points(spark, tables_dir)
     return kmeans_assign(pts, kmeans_fit(pts))
 
 
 def q_point_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euclidean, Manhattan and cosine scores of consecutive points."""
     return next_point_pairs(_points(spark, tables_dir))
 
 

@@ -252,19 +252,23 @@ def _tables(spark, tables_dir):
 
 
 def q_listen_preference_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's share of listening time per song."""
     return _tables(spark, tables_dir)
 
 
 def q_user_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cosine similarity of users who played a common song, both directions."""
     return user_similarity(_tables(spark, tables_dir))
 
 
 def q_cohort_user_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User similarity restricted to users sharing a gender, age and salary cohort."""
     return cohort_user_similarity(_tables(spark, tables_dir),
                                   read_table(spark, tables_dir, "user_profile"))
 
 
 def q_user_cf_recall_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unplayed song of every similar user, scored by similarity times rate."""
     rates = _tables(spark, tables_dir)
     return user_cf_candidates(rates, user_similarity(rates))
 
@@ -274,12 +278,14 @@ def _recall_location(spark, table):
 
 
 def q_user_cf_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten best unplayed songs per user from similar users, stored in the dated recall table."""
     ensure_table(spark, "user_recall", _recall_location(spark, "user_recall"), with_rank=True)
     rates = _tables(spark, tables_dir)
     return user_cf_recall(rates, user_similarity(rates), "user_recall", RUN_DATE)
 
 
 def q_cohort_user_cf_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-CF recall with neighbours from the same cohort, stored in the dated recall table."""
     ensure_table(spark, "user_recall", _recall_location(spark, "user_recall"), with_rank=True)
     rates = _tables(spark, tables_dir)
     sims = cohort_user_similarity(rates, read_table(spark, tables_dir, "user_profile"))
@@ -287,23 +293,28 @@ def q_cohort_user_cf_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def q_item_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half the cosine similarity of songs over the users who played both."""
     return item_similarity(_tables(spark, tables_dir))
 
 
 def q_item_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirty most similar songs of every song."""
     return item_neighbors(item_similarity(_tables(spark, tables_dir)))
 
 
 def q_user_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's twenty songs with the highest preference rate."""
     return user_favorites(_tables(spark, tables_dir))
 
 
 def q_item_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A global score per song from similar songs' favourite rates."""
     rates = _tables(spark, tables_dir)
     return item_scores(item_neighbors(item_similarity(rates)), user_favorites(rates))
 
 
 def q_item_cf_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's thirty best-scored unplayed songs, stored in the dated music recall table."""
     ensure_table(spark, "music_recall", _recall_location(spark, "music_recall"), with_rank=True)
     rates = _tables(spark, tables_dir)
     scores = item_scores(item_neighbors(item_similarity(rates)), user_favorites(rates))
@@ -444,6 +455,7 @@ def listen_hour_profile(listen: DataFrame) -> DataFrame:
 
 
 def q_listen_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, seconds and share of listening time per user and hour of day."""
     return listen_hour_profile(read_table(spark, tables_dir, "user_listen"))
 
 

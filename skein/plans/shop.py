@@ -100,30 +100,37 @@ def _lines(spark, d):
 
 
 def q_orders_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of orders per shop user."""
     return orders_per_user(_orders(spark, tables_dir))
 
 
 def q_items_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean products per order per user, with the joined-row ratio."""
     return items_per_order(_orders(spark, tables_dir), _lines(spark, tables_dir))
 
 
 def q_order_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order id from headers or lines, with its line and product counts."""
     return order_line_reconciliation(_orders(spark, tables_dir), _lines(spark, tables_dir))
 
 
 def q_frequent_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with more than ten orders and their mean gap in days."""
     return frequent_shoppers(_orders(spark, tables_dir))
 
 
 def q_user_product_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, products bought with repeats, distinct, and joined as text."""
     return user_product_lists(_orders(spark, tables_dir), _lines(spark, tables_dir))
 
 
 def q_first_product_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first product put into the cart of every order."""
     return first_product_per_order(_lines(spark, tables_dir))
 
 
 def q_order_sequence_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the same user's previous and next order."""
     return order_sequence_neighbors(_orders(spark, tables_dir))
 
 

@@ -229,28 +229,34 @@ def compact_lines(lines: DataFrame, target: str, files: int = 2, mode: str = "ov
 # ------------------------------------------------------------------------ queries
 
 def q_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of the word files, split at single spaces."""
     return word_count(read_lines(spark, tables_dir, "words/"))
 
 
 def q_word_count_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts after skipping blank lines and deleting punctuation."""
     return word_count_clean(read_lines(spark, tables_dir, "words/"))
 
 
 def q_banded_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts written in three length bands, sorted by word in each band."""
     path = scratch_path(spark, "banded_word_count")
     write_bands(banded_words(read_lines(spark, tables_dir, "words/")), path)
     return spark.read.schema("word string, n bigint, band int").parquet(path)
 
 
 def q_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct lines of the word files."""
     return distinct_lines(read_lines(spark, tables_dir, "words/"))
 
 
 def q_rounded_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score per name, rounded half up to three decimals."""
     return rounded_average(name_scores(read_lines(spark, tables_dir, "grades/")))
 
 
 def q_sort_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name-score lines in score order, written in that order."""
     path = scratch_path(spark, "sort_scores")
     write_in_order(sort_scores(name_scores(read_lines(spark, tables_dir, "grades/"))),
                    "position", path)
@@ -258,10 +264,12 @@ def q_sort_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def q_yearly_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum and maximum reading per year from fixed-width lines."""
     return yearly_min_max(read_lines(spark, tables_dir, "readings/"))
 
 
 def q_spend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per name and region bucket, written one folder per region."""
     path = scratch_path(spark, "spend_by_region")
     write_regions(spend_by_region(spend_records(read_lines(spark, tables_dir, "spend/"))), path)
     back = spark.read.schema("name string, total bigint, phone string, address string, "
@@ -270,14 +278,17 @@ def q_spend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def q_merge_subject_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per name with a summed score column per subject."""
     return merge_subject_scores(subject_lines(read_lines(spark, tables_dir, "scores/")))
 
 
 def q_subject_score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank, dense rank and row number of scores within each subject."""
     return subject_score_ranks(subject_lines(read_lines(spark, tables_dir, "scores/")))
 
 
 def q_profit_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit per quarter and company, ranked and written in rank order."""
     path = scratch_path(spark, "profit_ranking")
     write_in_order(profit_ranking(profit_lines(read_lines(spark, tables_dir, "profit/"))),
                    "rank", path)
@@ -285,10 +296,12 @@ def q_profit_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def q_masked_spend_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend lines with masked names and phone numbers."""
     return masked_spend(read_lines(spark, tables_dir, "spend/"))
 
 
 def q_text_file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word files rewritten as two files, read back."""
     target = scratch_path(spark, "compacted")
     compact_lines(read_lines(spark, tables_dir, "words/"), target, files=2, mode="overwrite")
     return spark.read.text(target).select(F.col("value").alias("line"))

@@ -167,6 +167,7 @@ def spend_cells(lines: DataFrame, keys: list[str], family: str) -> DataFrame:
 
 
 def q_orders_partitioned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders stored partitioned by set and weekday; one partition read back."""
     table = _name("orders_by_set")
     partitioned_orders(read_table(spark, tables_dir, "shop_orders"), table,
                        scratch_path(spark, table))
@@ -174,6 +175,7 @@ def q_orders_partitioned_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def q_orders_bucket_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders stored in two hash buckets; bucket 1 of 2 as a sample."""
     table = _name("orders_bucketed")
     df = bucketed_orders(read_table(spark, tables_dir, "shop_orders"), table,
                          scratch_path(spark, table), buckets=2)
@@ -181,26 +183,31 @@ def q_orders_bucket_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def q_orders_format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders written as text, ORC and Parquet and read back."""
     return format_roundtrip(read_table(spark, tables_dir, "shop_orders"),
                             scratch_path(spark, "orders_formats"))
 
 
 def q_warehouse_table_ddl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A log of creating, evolving, truncating and dropping profile and order tables."""
     return table_lifecycle(read_table(spark, tables_dir, "user_profile"),
                            read_table(spark, tables_dir, "shop_orders"),
                            scratch_path(spark, "warehouse"))
 
 
 def q_profile_cells_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles as wide-column cells keyed by user id."""
     return table_to_cells(read_table(spark, tables_dir, "user_profile"), ["user_id"],
                           PROFILE_CELL_COLUMNS, "info")
 
 
 def q_spend_cells_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend lines as wide-column cells keyed by name and phone."""
     return spend_cells(read_lines(spark, tables_dir, "spend/"), ["name", "phone"], "f")
 
 
 def q_cells_bulk_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile cells split into key ranges and sorted for bulk loading."""
     cells = table_to_cells(read_table(spark, tables_dir, "user_profile"), ["user_id"],
                            PROFILE_CELL_COLUMNS, "info")
     path = scratch_path(spark, "bulk_cells")

@@ -64,6 +64,7 @@ def apply_changes(changes: DataFrame, table: str, target: str, checkpoint: str)
 
 
 def q_member_change_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current member table after applying the change log as a stream."""
     base = scratch_path(spark, "members")
     apply_changes(table_stream(spark, tables_dir, "row_changes", CHANGE_SCHEMA), "shop.member",
                   f"{base}/target", f"{base}/checkpoint")

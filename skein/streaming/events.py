@@ -120,6 +120,7 @@ def ingest_events(spark: SparkSession, records: DataFrame, sink: str, checkpoint
 
 
 def q_topic_person_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person events parsed from the topic stream into a Parquet sink."""
     base = scratch_path(spark, "person_events")
     run_available(ingest_events(spark, topic_records(spark, tables_dir), f"{base}/sink",
                                 f"{base}/checkpoint"))
@@ -127,18 +128,21 @@ def q_topic_person_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def q_person_counts_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person events per name in ten-second windows."""
     agg = windowed(person_events(topic_records(spark, tables_dir)), "10 seconds", "2 minutes",
                    ["name"], [F.count(F.lit(1)).alias("n")])
     return window_result(spark, agg, ["name"], "counts_by_name")
 
 
 def q_person_counts_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person events per age in one-minute windows."""
     agg = windowed(person_events(topic_records(spark, tables_dir)), "60 seconds", "0 seconds",
                    ["age"], [F.count(F.lit(1)).alias("n")])
     return window_result(spark, agg, ["age"], "counts_by_age")
 
 
 def q_address_window_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person events per address in five-second windows."""
     agg = windowed(person_events(topic_records(spark, tables_dir)), "5 seconds", "0 seconds",
                    ["address"], [F.count(F.lit(1)).alias("n")])
     return window_result(spark, agg, ["address"], "address_windows")
@@ -153,12 +157,14 @@ def views_per_user(per_person: DataFrame) -> DataFrame:
 
 def q_window_views_per_user(spark: SparkSession, tables_dir: str, size: str = "10 seconds"
                             ) -> DataFrame:
+    """Events, distinct persons and their ratio per window."""
     agg = windowed(person_events(topic_records(spark, tables_dir)), size, "2 minutes", ["id"],
                    [F.count(F.lit(1)).alias("n")])
     return views_per_user(window_result(spark, agg, ["id"], "views_per_user"))
 
 
 def q_window_person_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted person ids per name and ten-second window."""
     agg = windowed(person_events(topic_records(spark, tables_dir)), "10 seconds", "2 minutes",
                    ["name"], [F.collect_list("id").alias("ids")])
     out = window_result(spark, agg, ["name"], "person_lists")
@@ -174,6 +180,7 @@ def cogroup_events(records: DataFrame) -> DataFrame:
 
 
 def q_person_order_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person and order ids per name and one-second window, either side optional."""
     side = F.col("_side")
     agg = windowed(cogroup_events(topic_records(spark, tables_dir)), "1 second", "2 seconds",
                    ["name"], [F.collect_list(F.when(side == "p", F.col("id"))).alias("person_ids"),
@@ -184,6 +191,7 @@ def q_person_order_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def q_order_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order amount and count per name and type in ten-second windows."""
     agg = windowed(order_events(topic_records(spark, tables_dir)), "10 seconds", "2 minutes",
                    ["name", "type"], [F.sum("amount").cast("decimal(38,2)").alias("amount"),
                                       F.count(F.lit(1)).alias("num")])
@@ -223,6 +231,7 @@ def late_event_report(events: DataFrame, size_seconds: int = 10, delay_seconds:
 
 
 def q_late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per window that a two-minute watermark would drop as late."""
     from skein.sources.tables import read_table
     return late_event_report(person_events(read_table(spark, tables_dir, "topic_log"), append_time=True))
 
@@ -239,6 +248,7 @@ def topic_tail(records: DataFrame, n: int = 100) -> DataFrame:
 
 
 def q_topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range and latest hundred records of every topic partition."""
     from skein.sources.tables import read_table
     return topic_tail(read_table(spark, tables_dir, "topic_log"))
 
@@ -260,6 +270,7 @@ def publish_events(events: DataFrame, fmt: str, options: dict, checkpoint: str,
 
 
 def q_events_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person events published as JSON messages with a checkpoint."""
     base = scratch_path(spark, "event_topic")
     run_available(publish_events(person_events(topic_records(spark, tables_dir)), "parquet", {},
                                  f"{base}/checkpoint", f"{base}/messages"))
@@ -277,6 +288,7 @@ def write_event_files(events: DataFrame, path: str, checkpoint: str, roll_rows:
 
 
 def q_events_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person events written as rolling JSON-lines files."""
     base = scratch_path(spark, "event_files")
     run_available(write_event_files(person_events(topic_records(spark, tables_dir)),
                                     f"{base}/files", f"{base}/checkpoint"))
@@ -302,6 +314,7 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 
 
 def q_person_cells_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person events as versioned cells, read back at their latest version."""
     base = scratch_path(spark, "person_cells")
     cells = event_cells(person_events(topic_records(spark, tables_dir)))
     run_to_folder(cells, f"{base}/cells", f"{base}/checkpoint", mode="append")
@@ -341,6 +354,7 @@ def socket_word_counts(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
 
 
 def q_socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per five-second arrival window of text lines."""
     lines = table_stream(spark, tables_dir, "text_files",
                          T.StructType([T.StructField("path", T.StringType()),
                                        T.StructField("line", T.StringType())]))
