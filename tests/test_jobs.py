@@ -273,3 +273,23 @@ def test_profile_counts_each_id_once_and_picks_the_common_device(spark):
     df = spark.createDataFrame(rows, clicks.CLICK_LOG_SCHEMA)
     r = clicks.user_profile(df).first()
     assert (r.exposure, r.click_rate, r.recent_watch, r.max_use_device) == (4, 0.25, ["n3", "n0", "n1"], "A")
+
+
+def test_top_unseen_matches_brute_force_for_long_histories(spark):
+    import random
+    rnd = random.Random(11)
+    songs = [(f"s{i:03d}", float(rnd.randint(0, 20))) for i in range(40)]
+    seen = {f"u{u}": set(rnd.sample([s for s, _ in songs], rnd.choice([0, 1, 5, 17, 35])))
+            for u in range(12)}
+    items = spark.createDataFrame(songs, "music_id string, score double")
+    seen_df = spark.createDataFrame([(u, s) for u, ss in seen.items() for s in ss] or [("x", "x")],
+                                    "user_id string, music_id string")
+    users = spark.createDataFrame([(u, len(ss)) for u, ss in seen.items()], "user_id string, history long")
+    order = [F.col("score").desc(), F.col("music_id").asc()]
+    got = {}
+    for r in music.top_unseen(users, items, seen_df, 3, order).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.music_id))
+    ranked = sorted(songs, key=lambda x: (-x[1], x[0]))
+    for u, ss in seen.items():
+        expect = [s for s, _ in ranked if s not in ss][:3]
+        assert [m for _, m in sorted(got.get(u, []))] == expect, u
