@@ -293,3 +293,16 @@ def test_top_unseen_matches_brute_force_for_long_histories(spark):
     for u, ss in seen.items():
         expect = [s for s, _ in ranked if s not in ss][:3]
         assert [m for _, m in sorted(got.get(u, []))] == expect, u
+
+
+def test_rater_bitmaps_handle_zero_and_negative_ids(spark):
+    users = [-70000, -40000, -32768, -5, 0, 3, 32768, 32769] + list(range(-20, -14))
+    df = spark.createDataFrame([(1, u) for u in users] + [(1, 3)], "item_id long, user_id long")
+    members = sorted(set(users))
+    for k in (1, 2, 5, 10, 14, 15):
+        for probe in (-32768, 0, 4):
+            r = ratings.rater_sets(df, probe=probe, k=k).first()
+            assert r.raters == len(members)
+            assert r.has_probe == (probe in members)
+            assert r.kth_rater == (members[k - 1] if k <= len(members) else None), (k, r.kth_rater)
+            assert (r.min_rater, r.max_rater) == (members[0], members[-1])
