@@ -306,3 +306,16 @@ def test_rater_bitmaps_handle_zero_and_negative_ids(spark):
             assert r.has_probe == (probe in members)
             assert r.kth_rater == (members[k - 1] if k <= len(members) else None), (k, r.kth_rater)
             assert (r.min_rater, r.max_rater) == (members[0], members[-1])
+
+
+def test_prediction_pipeline_keeps_its_intermediate_outputs(spark):
+    import tempfile
+    rows = [(1, 10, 5, 1), (1, 11, 3, 1), (2, 10, 4, 1), (2, 12, 2, 1), (3, 11, 3, 1), (3, 12, 5, 1)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, score int, ts long")
+    work = tempfile.mkdtemp(prefix="rating-cf-")
+    preds = {(r.user_id, r.item_id): r.score for r in ratings.neighbour_pipeline(spark, df, work).collect()}
+    assert spark.read.parquet(f"{work}/catalogs").count() == 6
+    assert spark.read.parquet(f"{work}/matrix").count() == 3
+    assert spark.read.parquet(f"{work}/neighbors").count() == 6
+    # user 1 gets item 12 from users 2 (distance 1 over item 10) and 3 (distance 0 over item 11)
+    assert abs(preds[(1, 12)] - (2 * 0.5 + 5 * 1.0) / 1.5) < 1e-12
