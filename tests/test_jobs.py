@@ -319,3 +319,21 @@ def test_prediction_pipeline_keeps_its_intermediate_outputs(spark):
     assert spark.read.parquet(f"{work}/neighbors").count() == 6
     # user 1 gets item 12 from users 2 (distance 1 over item 10) and 3 (distance 0 over item 11)
     assert abs(preds[(1, 12)] - (2 * 0.5 + 5 * 1.0) / 1.5) < 1e-12
+
+
+def test_cells_keys_ranges_and_skipped_columns(spark):
+    from skein.operators.cells import bulk_load_cells, table_to_cells
+    from skein.plans.warehouse import spend_cells
+    profiles = spark.createDataFrame([("2a", "f", None), ("5", "", "9k"), ("x", "m", "1k"), ("", "m", "2k")],
+                                     "user_id string, gender string, salary string")
+    cells = table_to_cells(profiles, ["user_id"], ["gender", "salary", "nickname"], "info")
+    assert cells.count() == 7  # one NULL salary gives no cell; nickname is not a column
+    ranged = {(r.rowkey, r.qualifier): r.range for r in bulk_load_cells(cells.unionAll(cells), ["3", "6", "w"]).collect()}
+    assert ranged == {("2a", "gender"): 0, ("5", "gender"): 1, ("5", "salary"): 1,
+                      ("x", "gender"): 3, ("x", "salary"): 3}
+    # made-up phone numbers for the test
+    lines = spark.createDataFrame([("spend/a", "111 bj ann 5"), ("spend/a", "222 sh bob"), ("spend/a", " ")],
+                                  "path string, line string")
+    got = sorted((r.rowkey, r.qualifier, r.value) for r in spend_cells(lines, ["name", "phone"], "f").collect())
+    assert got == [("ann_111", q, v) for q, v in sorted([("address", "bj"), ("amount", "5"),
+                                                          ("name", "ann"), ("phone", "111")])]
