@@ -5,7 +5,7 @@ partial ``WindowGroupLimit`` before the shuffle, so a hot group ships at most
 k rows per map task.
 
 ``ordered_window`` computes row numbers, ranks, running sums, remaining sums,
-lags and leads over a sorted group *without* putting a whole group into one
+maxima of earlier rows, lags and leads over a sorted group *without* putting a whole group into one
 task. Rows are range-partitioned on (group, tie keys), so a group that holds a
 third of the data spreads over many partitions. Each partition computes the
 window over its own slice of every group (``Window.partitionBy(pid, group)``);
