@@ -91,7 +91,7 @@ def test_masking_keeps_length_and_hides_the_middle(spark):
 # ---------------------------------------------------------------- purchase windows
 
 def _purchases(spark, costs):
-    rows = [("business/a.csv", f"ann,2026-10-{i + 1},{c}") for i, c in enumerate(costs)]
+    rows = [("business/a.csv", f"ann,2026-10-{i % 28 + 1},{c}") for i, c in enumerate(costs)]
     return business.purchases(spark.createDataFrame(rows, "path string, line string"))
 
 
@@ -337,3 +337,8 @@ def test_cells_keys_ranges_and_skipped_columns(spark):
     got = sorted((r.rowkey, r.qualifier, r.value) for r in spend_cells(lines, ["name", "phone"], "f").collect())
     assert got == [("ann_111", q, v) for q, v in sorted([("address", "bj"), ("amount", "5"),
                                                           ("name", "ann"), ("phone", "111")])]
+
+
+@pytest.mark.parametrize("n,keep", [(0, 0), (1, 1), (5, 1), (6, 2), (10, 2), (11, 3)])
+def test_first_tile_sizes(spark, n, keep):
+    assert business.first_tile(_purchases(spark, list(range(n)))).count() == keep
