@@ -224,15 +224,17 @@ def pair_links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id, text``).
+    """``doc_id, n_shingles, component_id, doc_key, is_first`` for each row of ``docs`` (``doc_id, text``).
 
     Two documents are linked when their sets of distinct ``words``-word n-grams
     have a Jaccard similarity of at least ``similarity`` percent; ASCII letters
     compare without case. ``component_id`` is the smallest document id that links
     lead to. A text with fewer words has one n-gram of all of them; one without
     words, or null, has none and stands alone. Repeated rows are linked like any
-    equal texts, and null ids never become a component's id unless alone. Other
-    columns are ignored; an empty table gives no rows.
+    equal texts, and a null id is no component's id while another one is there.
+    ``is_first`` marks the document that stands for its component; ``doc_key``
+    identifies a document by id and text, so rows repeating both share the mark.
+    Other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string")
@@ -262,14 +264,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> Da
     between = _pairs_between_clusters(shared.join(clusters, "node"), similarity)
     links = cluster_links(sets, similarity).union(pair_links(between, sets, similarity))
     roots = connected_components(links)
-    nodes = info.groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("key").alias("doc_key"))
+    nodes = info.where("node is not null").groupBy("node").agg(F.min(place).alias("least")).join(roots, "node", "left")
     nodes = nodes.select("node", "least", F.coalesce("root", "node").alias("root"))
-    least = nodes.groupBy("root").agg(F.min("least").alias("component_id"))
-    found = nodes.where("node is not null").join(least, "root").select("node", "component_id")
+    least = nodes.groupBy("root").agg(F.min("least").alias("first"))
+    found = nodes.join(least, "root").select("node", "first")
     return info.join(found, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.col("key").alias("doc_key"), F.coalesce(F.col("first.doc_key") == F.col("key"), F.lit(True)).alias("is_first"))
 
 
 def q_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by five-word n-grams."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("doc_key")
