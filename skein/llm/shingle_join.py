@@ -13,7 +13,7 @@ arranged so that only blocks that can hold a link are multiplied.
    is multiplied in blocks; overlap counts below the bound that follows from
    the two set sizes are discarded. A block returns a spanning tree of its
    links, so a group of n near copies yields n links, not n * n.
-4. Nodes of different clusters that share a rare n-gram are compared directly.
+4. Two nodes of different clusters that share a rare n-gram are a block of two.
 5. Connected components over all links give the result.
 """
 
@@ -21,12 +21,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
 from skein.llm.word_hashes import WHITE_SPACE, mix, words_of
-from skein.session import scratch_path, shuffle_partitions
+from skein.session import scratch_path
 from skein.sources.tables import read_table
 
 SKETCH_BITS = 22
@@ -159,42 +159,60 @@ def _spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: int)
     return links
 
 
-def _links(rows: list[tuple[int, int]]) -> pa.Table:
-    return pa.table({"a": pa.array([r[0] for r in rows], pa.int64()), "b": pa.array([r[1] for r in rows], pa.int64())})
-
-
-def cluster_links(sets: DataFrame, similarity: int) -> DataFrame:
-    """Links inside clusters; ``sets`` has ``cluster, node, grams``."""
-    sizes = sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-    blocks = F.ceil(F.col("m") / BLOCK_NODES).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    # Every pair of blocks meets once, so a block goes to as many tasks as its cluster has blocks.
-    other = F.explode(F.when(blocks == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), blocks - 1), lambda b: b != own)))
-    placed = sets.join(sizes, "cluster").select("cluster", "node", "grams", own.alias("own"), other.alias("other"))
-    placed = placed.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                           "node", "grams")
+def _visits(clusters: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``node, visits``: the blocks ``(block, i, j)`` that each node's set must be sent to.
 
+    A cluster is one block or, beyond ``BLOCK_NODES``, a block for each two of
+    its parts. A pair of nodes from different clusters is a block of its own.
+    A node with very many visits has several rows.
+    """
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
+    parts = F.ceil(F.col("m") / BLOCK_NODES).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    other = F.explode(F.when(parts == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), parts - 1), lambda part: part != own)))
+    inside = clusters.join(sizes, "cluster").select("node", F.col("cluster").alias("block"), own.alias("own"), other.alias("other"))
+    inside = inside.select("node", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    between = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("block"),
+                           F.lit(-1).alias("i"), F.lit(-1).alias("j"))
+    nth = F.row_number().over(Window.partitionBy("node").orderBy("block", "i", "j"))
+    return inside.union(between).withColumn("chunk", F.floor(nth / BLOCK_NODES)).groupBy("node", "chunk").agg(
+        F.collect_list(F.struct("block", "i", "j")).alias("visits")).drop("chunk")
+
+
+def block_links(sets: DataFrame, similarity: int) -> DataFrame:
+    """The links ``a, b`` that span each block's components; ``sets`` has ``visits, node, grams``."""
     def run(table: pa.Table) -> pa.Table:
         found = [np.frombuffer(g.as_py(), np.uint64) for g in table.column("grams")]
-        return _links(_spanning_links(table.column("node").to_numpy(), found, similarity))
+        links = _spanning_links(table.column("node").to_numpy(), found, similarity)
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
-    return placed.groupBy("cluster", "i", "j").applyInArrow(run, "a long, b long")
+    placed = sets.select(F.explode("visits").alias("v"), "node", "grams").select("v.*", "node", "grams")
+    return placed.groupBy("block", "i", "j").applyInArrow(run, "a long, b long")
 
 
 def _clusters(shared: DataFrame) -> DataFrame:
-    """``node, cluster``: what most of a node's shared n-grams have as their commonest cluster."""
-    owner = shared.groupBy("gram").agg(F.min("node").alias("cluster"))
+    """``node, cluster``: the smallest node of most of a node's shared n-grams, followed two steps."""
+    votes = shared.groupBy("node", "owner").count()
+    owners = votes.groupBy("node").agg(F.max_by("owner", F.struct("count", "owner")).alias("cluster"))
     for _ in range(2):
-        votes = shared.join(owner, "gram").groupBy("node", "cluster").count()
-        mine = votes.groupBy("node").agg(F.max_by("cluster", F.struct("count", "cluster")).alias("cluster"))
-        votes = shared.join(mine, "node").groupBy("gram", "cluster").count()
-        owner = votes.groupBy("gram").agg(F.max_by("cluster", F.struct("count", "cluster")).alias("cluster"))
-    return mine
+        above = owners.select(F.col("node").alias("cluster"), F.col("cluster").alias("above"))
+        owners = owners.join(above, "cluster").select("node", F.col("above").alias("cluster"))
+    return owners
+
+
+def _within_several(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows whose ``key`` has more than one ``value``, with the smallest as ``owner``."""
+    same = Window.partitionBy(key)
+    ends = rows.withColumn("owner", F.min(value).over(same)).withColumn("_high", F.max(value).over(same))
+    return ends.where("owner < _high").drop("_high")
 
 
 def _pairs_between_clusters(shared: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of nodes from different clusters that share a rare n-gram and could reach the threshold."""
+    """Pairs of nodes from different clusters that share a rare n-gram and could reach the threshold.
+
+    ``shared`` holds only n-grams that several clusters have.
+    """
     clusters = shared.select("gram", "cluster").distinct()
     meet = clusters.join(clusters.withColumnRenamed("cluster", "other"), "gram").where("cluster < other")
     b = shared.select("gram", F.col("cluster").alias("other"), F.col("node").alias("b"), F.col("n").alias("m"),
@@ -206,23 +224,6 @@ def _pairs_between_clusters(shared: DataFrame, similarity: int) -> DataFrame:
             .where(possible).select("a", "b").distinct())
 
 
-def pair_links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets reach the similarity."""
-    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y")
-
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both * (100 + similarity) >= (len(x) + len(y)) * similarity)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return joined.mapInArrow(run, "a long, b long")
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, doc_key, is_first`` for each row of ``docs`` (``doc_id, text``).
 
@@ -247,23 +248,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> Da
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    rows = rare_shingles(docs, words, similarity, rarity).repartition(shuffle_partitions(spark), "gram")
-    several = rows.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(rows.join(several.select("gram").hint("shuffle_hash"), "gram").distinct(), "shared-shingles")
+    rare = rare_shingles(docs, words, similarity, rarity)
+    shared = stored(_within_several(rare, "gram", "node").distinct(), "shared-shingles")
     clusters = stored(_clusters(shared), "clusters")
-    keys = info.join(clusters, "node").groupBy("node", "cluster").agg(F.min("key").alias("key"))
+    mixed = stored(_within_several(shared.drop("owner").join(clusters, "node"), "gram", "cluster").drop("owner"), "mixed-shingles")
+    visits = _visits(clusters, _pairs_between_clusters(mixed, similarity))
+    keys = info.groupBy("node").agg(F.min("key").alias("key")).join(visits, "node")
 
     def ordered_sets(batches):
         for batch in batches:
-            sets = [_ordered(s, rarity.value).tobytes() for s in shingle_sets(batch.column(2), words)]
+            sets = [s.tobytes() for s in shingle_sets(batch.column(2), words)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())],
-                                             names=["node", "cluster", "grams"])
+                                             names=["node", "visits", "grams"])
 
-    texts = docs.select("key", "text").join(keys, "key").select("node", "cluster", "text").dropDuplicates(["node"])
-    sets = stored(texts.mapInArrow(ordered_sets, "node long, cluster long, grams binary"), "shared-sets")
-    between = _pairs_between_clusters(shared.join(clusters, "node"), similarity)
-    links = cluster_links(sets, similarity).union(pair_links(between, sets, similarity))
-    roots = connected_components(links)
+    once = docs.select("key", "text").join(keys, "key").dropDuplicates(["key", "node", "visits"])
+    sets = once.select("node", "visits", "text").mapInArrow(
+        ordered_sets, "node long, visits array<struct<block:long,i:int,j:int>>, grams binary")
+    roots = connected_components(block_links(sets, similarity))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("key").alias("doc_key"))
     nodes = info.where("node is not null").groupBy("node").agg(F.min(place).alias("least")).join(roots, "node", "left")
     nodes = nodes.select("node", "least", F.coalesce("root", "node").alias("root"))
