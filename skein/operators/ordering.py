@@ -104,7 +104,11 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
             local[tmp] = F.sum(s.value).over(
                 w_tie.rangeBetween(Window.unboundedPreceding, Window.currentRow))
         elif s.kind == "sum_remaining":
-            local[tmp] = F.sum(s.value).over(w.rowsBetween(0, Window.unboundedFollowing))
+            # The whole less what came before: linear, where a frame to the end is quadratic.
+            before = w.rowsBetween(Window.unboundedPreceding, -1)
+            rest = F.sum(s.value).over(w_all) - F.coalesce(F.sum(s.value).over(before), F.lit(0))
+            left = F.count(s.value).over(w_all) - F.count(s.value).over(before)
+            local[tmp] = F.when(left > 0, rest)
         elif s.kind == "max_before":
             local[tmp] = F.max(s.value).over(w.rowsBetween(Window.unboundedPreceding, -1))
         elif s.kind == "lag":

@@ -33,9 +33,9 @@ WILSON_Z = 1.96
 
 
 def read_click_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw CSV export: header line skipped, declared schema, the word NULL as null."""
+    """The raw CSV export, one record per line: header skipped, declared schema, the word NULL as null."""
     return (spark.read.schema(CLICK_LOG_SCHEMA).option("header", True)
-            .option("nullValue", "NULL").option("multiLine", True)
+            .option("nullValue", "NULL")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 

@@ -138,9 +138,12 @@ def cohort_user_similarity(rates: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def item_similarity(rates: DataFrame, scale: float = 0.5) -> DataFrame:
-    """``(music_id, sim_music_id, sim)``: ``scale`` times the cosine over shared users."""
+    """``(music_id, sim_music_id, sim)``: ``scale`` times the cosine over shared users.
+
+    A song played for no time at all has no direction, so its similarities are NULL.
+    """
     pairs = _pair_cosine(rates, "music_id", "user_id")
-    pairs = pairs.withColumn("_cos", F.least(F.col("_cos"), F.lit(1.0)) * F.lit(scale))
+    pairs = pairs.withColumn("_cos", F.when(F.col("_cos").isNotNull(), F.least("_cos", F.lit(1.0)) * scale))
     return _mirror(pairs, "music_id", "sim_music_id", "_cos", "sim")
 
 
@@ -395,7 +398,8 @@ _ITEM_SQL = RATES_CTE_SQL + r""",
 inorm AS (SELECT music_id, sqrt(sum(rate * rate)) AS n FROM rates GROUP BY ALL),
 isim AS (
   SELECT a.music_id, b.music_id AS sim_music_id,
-         0.5 * least(sum(a.rate * b.rate) / nullif(max(na.n) * max(nb.n), 0), 1.0) AS sim
+         CASE WHEN max(na.n) * max(nb.n) > 0
+              THEN 0.5 * least(sum(a.rate * b.rate) / (max(na.n) * max(nb.n)), 1.0) END AS sim
   FROM rates a JOIN rates b ON a.user_id = b.user_id AND a.music_id <> b.music_id
   JOIN inorm na ON na.music_id = a.music_id JOIN inorm nb ON nb.music_id = b.music_id
   GROUP BY a.music_id, b.music_id

@@ -138,7 +138,7 @@ def table_lifecycle(profiles: DataFrame, orders: DataFrame, base: str) -> DataFr
     parts = f"{db}.orders_by_dow"
     spark.sql(f"CREATE TABLE {parts} (order_id STRING, user_id STRING, order_dow STRING) "
               f"USING parquet PARTITIONED BY (order_dow)")
-    orders.select("order_id", "user_id").write.mode("overwrite").parquet(f"{base}/load_dow0")
+    orders.where("order_dow = '0'").select("order_id", "user_id").write.mode("overwrite").parquet(f"{base}/load_dow0")
     loaded = spark.read.parquet(f"{base}/load_dow0")
     view = _view(loaded)
     spark.sql(f"INSERT OVERWRITE TABLE {parts} PARTITION (order_dow = '0') "

@@ -34,8 +34,7 @@ def read_topic_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
-    """Stream one Parquet table of a data folder, as a file source restricted to that file."""
-    opts = {"pathGlobFilter": f"{name}.parquet"}
-    if max_files:
-        opts["maxFilesPerTrigger"] = str(max_files)
-    return read_topic_stream(spark, "parquet", opts, tables_dir, schema)
+    """Stream one Parquet table of a data folder, stored as one file or as a folder of files."""
+    opts = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    # A pattern that only this name fits: a plain path would have to be a folder.
+    return read_topic_stream(spark, "parquet", opts, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema)

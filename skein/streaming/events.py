@@ -38,8 +38,13 @@ PERSON_COLUMNS = "partition int, offset bigint, id bigint, age int, name string,
                  "event_time timestamp"
 
 
+def _text(column: str) -> Column:
+    """Bytes as UTF-8 text; malformed bytes give NULL instead of failing the job."""
+    return F.try_validate_utf8(F.col(column).cast("string"))
+
+
 def _decoded(records: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
-    text = strip_ws(F.decode(F.col("value"), "UTF-8"))
+    text = strip_ws(_text("value"))
     return records.where(F.col("topic") == topic).select(
         "partition", "offset", F.col("timestamp").alias("append_time"),
         F.from_json(text, schema).alias("j"))
@@ -48,7 +53,7 @@ def _decoded(records: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
 def json_messages(records: DataFrame) -> DataFrame:
     """Decode topic values as UTF-8 JSON without a schema; unreadable values give NULL."""
     return records.select("topic", "partition", "offset",
-                          F.try_parse_json(strip_ws(F.decode(F.col("value"), "UTF-8"))).alias("message"))
+                          F.try_parse_json(strip_ws(_text("value"))).alias("message"))
 
 
 def _j(name: str) -> Column:
@@ -243,8 +248,8 @@ def topic_tail(records: DataFrame, n: int = 100) -> DataFrame:
                                                        F.max("offset").alias("high_offset"))
     tail = top_k_per_group(records, ["topic", "partition"], [F.col("offset").desc()], n, "_r")
     return tail.join(bounds, ["topic", "partition"]).select(
-        "topic", "partition", "offset", F.decode("key", "UTF-8").alias("key"),
-        F.decode("value", "UTF-8").alias("value"), "low_offset", "high_offset")
+        "topic", "partition", "offset", _text("key").alias("key"),
+        _text("value").alias("value"), "low_offset", "high_offset")
 
 
 def q_topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
