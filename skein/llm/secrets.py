@@ -131,18 +131,18 @@ def find_secrets(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     known = F.concat(_spans(text, ASSIGN, 0, lambda g: F.length(g) >= 6), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
-    others = [c for c in docs.columns if c != "secrets" and (keep_text or c != "text")]
-    scanned = docs.select(*others, known.alias("_known"), _spans(text, KEY_LIKE, 3).alias("_runs"))
+    row = F.struct(*[c for c in docs.columns if c != "secrets" and (keep_text or c != "text")])
+    scanned = docs.select(row.alias("row"), known.alias("known"), _spans(text, KEY_LIKE, 3).alias("runs"))
 
     def free(run):
-        return ~F.exists("_known", lambda k: (k["start"] < run["end"]) & (k["end"] > run["start"]))
+        return ~F.exists("known", lambda k: (k["start"] < run["end"]) & (k["end"] > run["start"]))
 
-    candidates = F.transform(F.filter("_runs", free), lambda r: F.struct(
+    candidates = F.transform(F.filter("runs", free), lambda r: F.struct(
         r["start"].alias("start"), r["kind"].alias("kind"), r["end"].alias("end"),
         _evidence(r["value"]).alias("evidence")))
-    plain = F.transform("_known", lambda s: F.struct(s["start"], s["kind"], s["end"]))
+    plain = F.transform("known", lambda s: F.struct(s["start"], s["kind"], s["end"]))
     path = scratch_path(docs.sparkSession, "secrets")
-    scanned.select(*others, plain.alias("secrets"), candidates.alias("candidates")).write.parquet(path)
+    scanned.select("row", plain.alias("secrets"), candidates.alias("candidates")).write.parquet(path)
     scanned = docs.sparkSession.read.parquet(path)
     cutoffs = _cutoffs(scanned)
 
@@ -151,7 +151,7 @@ def find_secrets(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         return F.coalesce(*[F.when(t, True) for t in tests], F.lit(False))
 
     found = F.transform(F.filter("candidates", significant), lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    return scanned.select(*others, F.array_sort(F.concat("secrets", found)).alias("secrets"))
+    return scanned.select("row.*", F.array_sort(F.concat("secrets", found)).alias("secrets"))
 
 
 def spans_text(spans: Column) -> Column:

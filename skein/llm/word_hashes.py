@@ -37,7 +37,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _power(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         values = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         values[0] = 1
         _powers[base] = np.cumprod(values, dtype=np.uint64)
