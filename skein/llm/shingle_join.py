@@ -13,7 +13,8 @@ arranged so that only blocks that can hold a link are multiplied.
    is multiplied in blocks; overlap counts below the bound that follows from
    the two set sizes are discarded. A block returns a spanning tree of its
    links, so a group of n near copies yields n links, not n * n.
-4. Two nodes of different clusters that share a rare n-gram are a block of two.
+4. If several clusters share a rare n-gram, its nodes also join the cluster that
+   has it most often, so every two nodes that may be linked meet somewhere.
 5. Connected components over all links give the result.
 """
 
@@ -105,13 +106,10 @@ def _ordered(s: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 
 def rare_shingles(docs: DataFrame, words: int, similarity: int, rarity) -> DataFrame:
-    """``gram, node, n, left``: the n-grams of each set that a partner must share one of.
-
-    ``left`` is how many n-grams of the set come at or after this one.
-    """
+    """``gram, node``: the rarest n-grams of each set, of which any partner must share one."""
     def run(batches):
         for batch in batches:
-            seen, grams, nodes, sizes, left = set(), [], [], [], []
+            seen, grams, nodes = set(), [], []
             for s in shingle_sets(batch.column(0), words):
                 n = len(s)
                 if n and (node := int(mix(s[:1] * 0 + s.sum(dtype=np.uint64)).view(np.int64)[0])) not in seen:
@@ -119,14 +117,12 @@ def rare_shingles(docs: DataFrame, words: int, similarity: int, rarity) -> DataF
                     first = n - -(-n * similarity // 100) + 1
                     grams.append(_ordered(s, rarity.value)[:first])
                     nodes.append(np.full(first, node))
-                    sizes.append(np.full(first, n, np.int32))
-                    left.append(np.arange(n, n - first, -1, dtype=np.int32))
             if grams:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in ([g.view(np.int64) for g in grams], nodes, sizes, left)],
-                    names=["gram", "node", "n", "left"])
+                    [pa.array(np.concatenate(c)) for c in ([g.view(np.int64) for g in grams], nodes)],
+                    names=["gram", "node"])
 
-    return docs.select("text").mapInArrow(run, "gram long, node long, n int, left int")
+    return docs.select("text").mapInArrow(run, "gram long, node long")
 
 
 def _spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
@@ -159,31 +155,32 @@ def _spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: int)
     return links
 
 
-def _visits(clusters: DataFrame, pairs: DataFrame) -> DataFrame:
+def _visits(members: DataFrame) -> DataFrame:
     """``node, visits``: the blocks ``(block, i, j)`` that each node's set must be sent to.
 
-    A cluster is one block or, beyond ``BLOCK_NODES``, a block for each two of
-    its parts. A pair of nodes from different clusters is a block of its own.
-    A node with very many visits has several rows.
+    ``members`` has ``node, cluster``. A cluster is one block or, beyond
+    ``BLOCK_NODES``, a block for each two of its parts. A node with very many
+    visits has several rows.
     """
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
     parts = F.ceil(F.col("m") / BLOCK_NODES).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     other = F.explode(F.when(parts == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), parts - 1), lambda part: part != own)))
-    inside = clusters.join(sizes, "cluster").select("node", F.col("cluster").alias("block"), own.alias("own"), other.alias("other"))
+    inside = members.join(sizes, "cluster").select("node", F.col("cluster").alias("block"), own.alias("own"), other.alias("other"))
     inside = inside.select("node", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    between = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("block"),
-                           F.lit(-1).alias("i"), F.lit(-1).alias("j"))
     nth = F.row_number().over(Window.partitionBy("node").orderBy("block", "i", "j"))
-    return inside.union(between).withColumn("chunk", F.floor(nth / BLOCK_NODES)).groupBy("node", "chunk").agg(
+    return inside.withColumn("chunk", F.floor(nth / BLOCK_NODES)).groupBy("node", "chunk").agg(
         F.collect_list(F.struct("block", "i", "j")).alias("visits")).drop("chunk")
 
 
 def block_links(sets: DataFrame, similarity: int) -> DataFrame:
     """The links ``a, b`` that span each block's components; ``sets`` has ``visits, node, grams``."""
     def run(table: pa.Table) -> pa.Table:
-        found = [np.frombuffer(g.as_py(), np.uint64) for g in table.column("grams")]
+        found = []
+        for g in table.column("grams"):
+            six = np.frombuffer(g.as_py(), np.uint8).reshape(-1, 6)  # the upper 48 bits of each hash
+            found.append(np.pad(six, ((0, 0), (2, 0))).view(np.uint64).ravel())
         links = _spanning_links(table.column("node").to_numpy(), found, similarity)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
@@ -208,20 +205,14 @@ def _within_several(rows: DataFrame, key: str, value: str) -> DataFrame:
     return ends.where("owner < _high").drop("_high")
 
 
-def _pairs_between_clusters(shared: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of nodes from different clusters that share a rare n-gram and could reach the threshold.
+def _guests(mixed: DataFrame) -> DataFrame:
+    """``node, cluster``: for n-grams that several clusters have, their nodes join the commonest one.
 
-    ``shared`` holds only n-grams that several clusters have.
+    So any two nodes that share a rare n-gram meet in a cluster, without forming pairs.
     """
-    clusters = shared.select("gram", "cluster").distinct()
-    meet = clusters.join(clusters.withColumnRenamed("cluster", "other"), "gram").where("cluster < other")
-    b = shared.select("gram", F.col("cluster").alias("other"), F.col("node").alias("b"), F.col("n").alias("m"),
-                      F.col("left").alias("rest"))
-    both = F.col("n") + F.col("m")
-    possible = (F.least("left", "rest") * (100 + similarity) >= both * similarity) & (
-        F.least("n", "m") * 100 >= F.greatest("n", "m") * similarity)
-    return (shared.withColumnRenamed("node", "a").join(meet, ["gram", "cluster"]).join(b, ["gram", "other"])
-            .where(possible).select("a", "b").distinct())
+    votes = mixed.groupBy("gram", "cluster").count()
+    host = votes.groupBy("gram").agg(F.max_by("cluster", F.struct("count", "cluster")).alias("host"))
+    return mixed.join(host, "gram").select("node", F.col("host").alias("cluster")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> DataFrame:
@@ -252,12 +243,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> Da
     shared = stored(_within_several(rare, "gram", "node").distinct(), "shared-shingles")
     clusters = stored(_clusters(shared), "clusters")
     mixed = stored(_within_several(shared.drop("owner").join(clusters, "node"), "gram", "cluster").drop("owner"), "mixed-shingles")
-    visits = _visits(clusters, _pairs_between_clusters(mixed, similarity))
+    visits = _visits(clusters.unionByName(_guests(mixed)).distinct())
     keys = info.groupBy("node").agg(F.min("key").alias("key")).join(visits, "node")
 
     def ordered_sets(batches):
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column(2), words)]
+            sets = [s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in shingle_sets(batch.column(2), words)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())],
                                              names=["node", "visits", "grams"])
 
