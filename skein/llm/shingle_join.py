@@ -14,12 +14,15 @@ arranged so that only blocks that can hold a link are multiplied.
    the two set sizes are discarded. A block returns a spanning tree of its
    links, so a group of n near copies yields n links, not n * n.
 4. If several clusters share a rare n-gram, its nodes also join the cluster that
-   has it most often, so every two nodes that may be linked meet somewhere.
+   has it most often, so every two nodes that may be linked meet somewhere. A
+   node without a partner of fitting size in a cluster is not sent there.
 5. Connected components over all links give the result.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -215,6 +218,19 @@ def _guests(mixed: DataFrame) -> DataFrame:
     return mixed.join(host, "gram").select("node", F.col("host").alias("cluster")).distinct()
 
 
+def _with_partner(members: DataFrame, similarity: int) -> DataFrame:
+    """The rows of ``members`` (``node, cluster, n``) whose cluster has another set of a size that may be linked.
+
+    Sizes are counted in steps of the largest ratio that a link allows, so partners are at most one step apart.
+    """
+    ratio = math.log(100 / similarity) * (1 + 1e-9) if similarity < 100 else 1e-9
+    members = members.withColumn("step", F.floor(F.log("n") / ratio))
+    filled = members.groupBy("cluster", "step").agg(F.count(F.lit(1)).alias("m"))
+    around = filled.select("cluster", "m", F.explode(F.array([F.col("step") + k for k in (-1, 0, 1)])).alias("step"))
+    around = around.groupBy("cluster", "step").agg(F.sum("m").alias("m")).where("m > 1")
+    return members.join(around, ["cluster", "step"], "left_semi").select("node", "cluster")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, doc_key, is_first`` for each row of ``docs`` (``doc_id, text``).
 
@@ -243,7 +259,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> Da
     shared = stored(_within_several(rare, "gram", "node").distinct(), "shared-shingles")
     clusters = stored(_clusters(shared), "clusters")
     mixed = stored(_within_several(shared.drop("owner").join(clusters, "node"), "gram", "cluster").drop("owner"), "mixed-shingles")
-    visits = _visits(clusters.unionByName(_guests(mixed)).distinct())
+    members = clusters.unionByName(_guests(mixed)).distinct()
+    sizes = info.where("node is not null").groupBy("node").agg(F.first("n").alias("n"))
+    visits = _visits(_with_partner(members.join(sizes, "node"), similarity))
     keys = info.groupBy("node").agg(F.min("key").alias("key")).join(visits, "node")
 
     def ordered_sets(batches):
