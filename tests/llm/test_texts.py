@@ -101,7 +101,7 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
 def test_repeated_lines_match_brute_force_and_go(docs):
     lines = sorted({(r[0] if r[0] is not None else -1, n, frozenset(line.lower().split(" ")) - {""})
                     for r in ROWS for n, line in enumerate((r[1] or "").split("\n"))}, key=lambda x: x[:2])
-    lines = [x for x in lines if len(x[2]) >= 5]
+    lines = [x for x in lines if x[2]]
     want = {x[:2] for i, x in enumerate(lines) if any(_near(x[2], y[2]) for y in lines[:i])}
     found = line_dedup.repeated_lines(docs)
     assert {(r.doc_id if r.doc_id is not None else -1, r.line) for r in found.collect()} == want
@@ -110,6 +110,13 @@ def test_repeated_lines_match_brute_force_and_go(docs):
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    rows = [(1, "Read more\n\nno no no\n山高水長\none two three"), (2, "read more\n\nno\n山高水長\none two three four\none two")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.line, r.first_doc_id, r.first_line) for r in found.collect()) == [
+        (2, 0, 1, 0), (2, 2, 1, 2), (2, 3, 1, 3), (2, 4, 1, 4)]
+
+
 def test_secrets_are_found_by_code_point_and_redacted(spark):
     # All keys below are made up for this test.
     key = "wJq8Zr5TnUe7MIbK2MDx9GcPyRfiCYv4tT6EXkLqA3hs"
