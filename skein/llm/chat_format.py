@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-#: Tokens counted for a turn's marks and role.
-TURN_OVERHEAD = 8
+#: Characters that Unicode normalisation or lower-casing may lengthen, by up to 3 bytes and, for the notes, 8.
+GROWING = (r"[\p{M}\x{130}\x{23A}\x{23E}\x{958}-\x{95F}\x{9DC}-\x{9DF}\x{A33}\x{A36}\x{A59}-\x{A5E}\x{B5C}\x{B5D}"
+           r"\x{F43}-\x{F69}\x{2ADC}\x{FA6C}-\x{FB4E}]")
+NOTES = r"[\x{1D15E}-\x{1D1C0}]"
 
 
 def escape(text: Column) -> Column:
@@ -29,47 +31,59 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A token for every four bytes, plus the turn's marks."""
-    return F.ceil(F.octet_length(text) / 4) + TURN_OVERHEAD
+def most_tokens(text: Column) -> Column:
+    """The most tokens a text can have: one for each byte, also after normalisation.
+
+    Every token of a byte-level vocabulary stands for at least one byte, so
+    no text, in whatever script, has more.
+    """
+    size = F.octet_length(text)
+    grown = size + F.regexp_count(text, F.lit(GROWING)) * 3 + F.regexp_count(text, F.lit(NOTES)) * 8
+    return F.when(size == F.length(text), size).otherwise(grown).cast("long")
 
 
 def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256,
-                         tokens=estimated_tokens) -> DataFrame:
+                         tokens=most_tokens) -> DataFrame:
     """Windows of formatted turns: ``conv_id, window, text, loss, repeated``.
 
     ``turns`` has ``conv_id, turn, role, text``; turns are ordered by ``turn``,
     then role and text, and repeated rows are turns of their own. Null roles and
     texts are empty; rows with a null ``conv_id`` form one conversation.
     ``loss`` holds ``(start, length)`` in code points of ``text``, and the first
-    ``repeated`` turns of a window were already in an earlier one. The
-    new turns of a window fit ``budget - history`` tokens, the repeated ones
-    ``history``, not counting the system turn; a longer turn gets a window of
-    its own. An empty table gives no rows. Other columns are ignored.
+    ``repeated`` turns of a window were already in an earlier one. A window fits
+    ``budget`` tokens, of which repeated turns take up to ``history`` besides the
+    system turn. Only a turn too long for that, which gets a window of its own,
+    or a system turn of over half of ``budget - history`` exceeds it.
+    ``tokens`` gives the tokens of a formatted turn; exact counts that ``turns``
+    has in a column fill the windows better than the default, an upper bound.
+    An empty table gives no rows. Other columns are ignored.
     """
     room = budget - history
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
-    rows = turns.select("conv_id", "turn", escape(role).alias("role"), escape(text).alias("text"),
-                        tokens(text).alias("tokens"))
+    role, text = escape(role), escape(text)
+    whole = F.concat(F.lit(TURN), role, F.lit(TEXT), text, F.lit(END))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens(whole).alias("tokens"))
     conversation = Window.partitionBy("conv_id")
     order = conversation.orderBy("turn", "role", "text")
     rows = rows.select(
         "*", F.row_number().over(order).alias("n"), F.sum("tokens").over(
             order.rowsBetween(Window.unboundedPreceding, 0)).alias("end")).withColumn("start", F.col("end") - F.col("tokens"))
+    by_start = conversation.orderBy("start")
+    is_system = (F.col("n") == 1) & (F.col("role") == "system")
+    rows = rows.withColumn("system", F.first(F.when(is_system, F.struct("text", "tokens"))).over(
+        by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    room = F.greatest(room - F.coalesce("system.tokens", F.lit(0)), F.lit(room // 2))
     # Turns starting in the same stretch of `room` tokens share a window; one that runs over its end stays only if all fit.
     rows = rows.withColumn("cell", F.floor(F.col("start") / room))
     crowded = F.sum("tokens").over(Window.partitionBy("conv_id", "cell")) > room
     over = F.col("end") > (F.col("cell") + 1) * room
     rows = rows.withColumn("window", F.col("cell") * 2 + (crowded & over).cast("int"))
-    by_start = conversation.orderBy("start")
     opens = F.coalesce(F.lag("window").over(by_start) != F.col("window"), F.lit(False))
-    is_system = (F.col("n") == 1) & (F.col("role") == "system")
-    rows = rows.withColumn("opens", F.when(opens, F.col("window"))).withColumn(
-        "system", F.first(F.when(is_system, F.col("text"))).over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("opens", F.when(opens, F.col("window")))
     later = F.collect_list("opens").over(by_start.rangeBetween(1, history))
     later = F.when(is_system, F.array().cast("array<bigint>")).otherwise(later)
     placed = rows.withColumn("later", later).select(
-        "conv_id", "n", "role", "text", "system", F.col("window").alias("own"),
+        "conv_id", "n", "role", "text", F.col("system.text").alias("system"), F.col("window").alias("own"),
         F.explode(F.concat(F.array("window"), "later")).alias("window"))
     turn = F.struct("n", (F.col("window") != F.col("own")).alias("repeated"), "role", "text")
     windows = placed.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(turn)).alias("turns"),

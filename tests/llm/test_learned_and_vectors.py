@@ -1,6 +1,7 @@
 """The classifier, chat windows and vector searches on small made-up rows."""
 
 import random
+import unicodedata
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -56,6 +57,21 @@ def test_chat_windows_keep_to_the_budget_and_train_each_answer_once(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
 
+def test_chat_windows_fit_the_budget_in_any_script(spark):
+    # Made-up chat: digits and Chinese have few bytes per token, and the system turn counts in every window.
+    rows = [(c, n, "user" if n else "system", text * (3 + n % 3)) for c, text in enumerate(["90210 ", "山高水長", "abc "]) for n in range(40)]
+    windows = chat_format.format_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=400, history=120)
+    assert windows.agg(F.max(F.octet_length("text"))).first()[0] <= 400
+
+
+def test_no_character_has_more_bytes_than_tokens_are_allowed_for(spark):
+    letters = [chr(c) for c in range(1, 0x30000) if not 0xD800 <= c < 0xE000]
+    texts = spark.createDataFrame([(x,) for x in [*letters, "\u01d5\u0323", "\u00c0\u0323"]], "text string")
+    for r in texts.select("text", chat_format.most_tokens(F.col("text")).alias("most")).collect():
+        assert len(unicodedata.normalize("NFC", r.text).lower().encode()) <= r.most
+
+
 def _vectors(spark, whole):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.integers(-3, 4, (700, 6)) + (0 if whole else 0.5))]
