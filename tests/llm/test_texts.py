@@ -117,6 +117,14 @@ def test_short_lines_and_lines_without_spaces_repeat_too(spark):
         (2, 0, 1, 0), (2, 2, 1, 2), (2, 3, 1, 3), (2, 4, 1, 4)]
 
 
+def test_a_line_that_is_everywhere_is_reduced_before_the_shuffle(spark):
+    lines = spark.range(1000).selectExpr("7L as class", "id as at", "array(1, 2) as words")
+    classes = line_dedup.line_classes(lines)
+    plan = classes._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_min" in plan and "Window" not in plan
+    assert [tuple(r) for r in classes.collect()] == [(7, 0, [1, 2])]
+
+
 def test_secrets_are_found_by_code_point_and_redacted(spark):
     # All keys below are made up for this test.
     key = "wJq8Zr5TnUe7MIbK2MDx9GcPyRfiCYv4tT6EXkLqA3hs"
