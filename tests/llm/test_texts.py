@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from skein.llm import line_dedup, packing, piece_stream, secrets, shingle_join, token_counts
@@ -59,6 +59,16 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs):
     assert sorted(r.text for r in piece_stream.decode_pieces(encoded, path).collect()) == sorted(r[1] or "" for r in ROWS)
 
 
+def test_the_piece_query_decodes_every_document(spark, docs, tmp_path, monkeypatch):
+    SentencePieceTrainer.train(
+        sentence_iterator=iter([BASE] * 20), model_prefix=str(tmp_path / "piece_bpe_32k"), model_type="bpe", vocab_size=320,
+        byte_fallback=True, normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False)
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = piece_stream.q_encode_pieces(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or -1, r.text_crc32) for r in found) == sorted((r[0] or -1, zlib.crc32((r[1] or "").encode())) for r in ROWS)
+
+
 def test_a_stream_without_spaces_is_committed_in_a_bounded_window():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     codec, text = piece_stream.PieceCodec(path), "thequickbrownfox" * 200
