@@ -138,7 +138,7 @@ def _spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: int)
     row, column = row[shared], renumber[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    overlap = np.zeros((len(sets), len(sets)))  # 64 bits, as the products below pass what 32 bits hold exactly
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
         lo, hi = np.searchsorted(column, [first, first + BLOCK_COLUMNS])
         block = np.zeros((len(sets), min(BLOCK_COLUMNS, int(column[-1]) + 1 - first)), np.float32)

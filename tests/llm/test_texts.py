@@ -100,6 +100,11 @@ def test_near_duplicates_match_brute_force(docs):
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_sets_at_exactly_the_threshold_are_linked():
+    a, b = np.arange(111_849), np.arange(111_849 - 95_871, 2 * 111_849 - 95_871 + 1)  # 95,871 in common: exactly 75 percent
+    assert shingle_join._spanning_links(np.array([1, 2]), [a, b], 75) == [(1, 2)]
+
+
 def test_a_large_group_of_near_copies_is_one_component(spark):
     # Made-up near copies: one word of 60 differs, so most pairs are links and blocks are split.
     text = [f"w{i}" for i in range(60)]
