@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.operators.ordering import WindowSpec, ordered_window
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Characters that Unicode normalisation or lower-casing may lengthen, by up to 3 bytes and, for the notes, 8.
 GROWING = (r"[\p{M}\x{130}\x{23A}\x{23E}\x{958}-\x{95F}\x{9DC}-\x{9DF}\x{A33}\x{A36}\x{A59}-\x{A5E}\x{B5C}\x{B5D}"
@@ -62,29 +64,32 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     role, text = escape(role), escape(text)
     whole = F.concat(F.lit(TURN), role, F.lit(TEXT), text, F.lit(END))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens(whole).alias("tokens"))
-    conversation = Window.partitionBy("conv_id")
-    order = conversation.orderBy("turn", "role", "text")
-    rows = rows.select(
-        "*", F.row_number().over(order).alias("n"), F.sum("tokens").over(
-            order.rowsBetween(Window.unboundedPreceding, 0)).alias("end")).withColumn("start", F.col("end") - F.col("tokens"))
-    by_start = conversation.orderBy("start")
+    key = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit(""))  # never null, as it is joined on
+    rows = turns.select("conv_id", key.alias("key"), "turn", role.alias("role"), text.alias("text"), tokens(whole).alias("tokens"))
+    order = [F.col(c) for c in ("turn", "role", "text")]
+    rows = ordered_window(rows, ["key"], order, order, [WindowSpec("n", "row_number"), WindowSpec("end", "sum_rows", "tokens")])
+    rows = rows.withColumn("start", F.col("end") - F.col("tokens"))
     is_system = (F.col("n") == 1) & (F.col("role") == "system")
-    rows = rows.withColumn("system", F.first(F.when(is_system, F.struct("text", "tokens"))).over(
-        by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    systems = rows.where(is_system).select("key", F.struct("text", "tokens").alias("system"))
+    rows = rows.join(systems, "key", "left")
     room = F.greatest(room - F.coalesce("system.tokens", F.lit(0)), F.lit(room // 2))
     # Turns starting in the same stretch of `room` tokens share a window; one that runs over its end stays only if all fit.
-    rows = rows.withColumn("cell", F.floor(F.col("start") / room))
-    crowded = F.sum("tokens").over(Window.partitionBy("conv_id", "cell")) > room
+    rows = rows.withColumn("cell", F.floor(F.col("start") / room)).repartition("key", "cell")
+    crowded = F.sum("tokens").over(Window.partitionBy("key", "cell")) > room
     over = F.col("end") > (F.col("cell") + 1) * room
     rows = rows.withColumn("window", F.col("cell") * 2 + (crowded & over).cast("int"))
-    opens = F.coalesce(F.lag("window").over(by_start) != F.col("window"), F.lit(False))
-    rows = rows.withColumn("opens", F.when(opens, F.col("window")))
-    later = F.collect_list("opens").over(by_start.rangeBetween(1, history))
-    later = F.when(is_system, F.array().cast("array<bigint>")).otherwise(later)
-    placed = rows.withColumn("later", later).select(
+    # A window repeats the turns that start up to `history` tokens before it: in the same stretch of that length or the one before.
+    width = max(history, 1)
+    opens = rows.groupBy("key", "window").agg(F.min("start").alias("at")).where("at > 0")
+    stretch = F.floor((F.col("at") - 1) / width)
+    opens = opens.withColumn("stretch", F.explode(F.array(stretch, stretch - 1))).groupBy("key", "stretch").agg(
+        F.collect_list(F.struct("at", "window")).alias("opens"))
+    rows = rows.withColumn("stretch", F.floor(F.col("start") / width)).join(opens, ["key", "stretch"], "left")
+    later = F.filter("opens", lambda w: (w["at"] > F.col("start")) & (w["at"] <= F.col("start") + history))["window"]
+    later = F.when(is_system | F.col("opens").isNull(), F.array().cast("array<bigint>")).otherwise(later)
+    placed = rows.select(
         "conv_id", "n", "role", "text", F.col("system.text").alias("system"), F.col("window").alias("own"),
-        F.explode(F.concat(F.array("window"), "later")).alias("window"))
+        F.explode(F.concat(F.array("window"), later)).alias("window"))
     turn = F.struct("n", (F.col("window") != F.col("own")).alias("repeated"), "role", "text")
     windows = placed.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(turn)).alias("turns"),
                                                       F.first("system").alias("system"))

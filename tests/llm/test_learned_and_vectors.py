@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from skein.llm import chat_format, components, inner_product, near_neighbours, toxicity
+from tests.test_plans import _nodes
 
 
 def test_classifier_generalises_to_held_out_rows(spark):
@@ -65,6 +66,13 @@ def test_chat_windows_fit_the_budget_in_any_script(spark):
     assert windows.agg(F.max(F.octet_length("text"))).first()[0] <= 400
 
 
+def test_no_window_function_takes_a_whole_conversation(spark):
+    turns = spark.createDataFrame([(None, n, "user", "hi") for n in range(50)], "conv_id long, turn long, role string, text string")
+    windows = chat_format.format_conversations(turns, budget=200, history=60)
+    keys = [n.partitionSpec().size() for n in _nodes(windows._jdf.queryExecution().sparkPlan()) if n.nodeName() == "Window"]
+    assert keys and min(keys) > 1
+
+
 def test_no_character_has_more_bytes_than_tokens_are_allowed_for(spark):
     letters = [chr(c) for c in range(1, 0x30000) if not 0xD800 <= c < 0xE000]
     texts = spark.createDataFrame([(x,) for x in [*letters, "\u01d5\u0323", "\u00c0\u0323"]], "text string")
