@@ -1,18 +1,16 @@
 """Flatten JSON start-up reports into U+0001-separated records of eighteen fields.
 
-Each line is parsed with a declared schema of string fields, so the parser
-itself renders a number or boolean as its JSON text and an object or array as
-compact JSON text. Lines that are blank, truncated or not one JSON object land
-in the corrupt-record column and are skipped.
+A line counts if all of it is one JSON object; blank, truncated and run-together
+lines are skipped. Strings are taken as they are, numbers and booleans as they
+were written, objects and arrays as compact JSON.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skein.functions.text import is_blank, strip_ws
+from skein.functions.json_text import field_texts
 from skein.session import scratch_path
 from skein.sources.tables import read_table
 
@@ -22,24 +20,13 @@ DEVICE_FIELDS = ["user_id", "cid", "device_id", "ip_country", "ip", "local_lang"
                  "app_lang", "app_version", "os_type", "os_version", "event_id"]
 SEPARATOR = "\u0001"
 NULL_TOKEN = "null"
-CORRUPT = "_corrupt_record"
-
-
-def report_schema(fields: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
 
 
 def flatten_reports(lines: DataFrame, fields: list[str] = DEVICE_FIELDS, sep: str = SEPARATOR,
                     null_token: str = NULL_TOKEN) -> DataFrame:
     """``record``: the fields' texts joined by ``sep``; missing or null fields read ``null_token``."""
-    text = strip_ws("line")
-    parsed = (lines.where(F.col("line").isNotNull() & ~is_blank("line"))
-              .select(F.from_json(text, report_schema(fields),
-                                  {"columnNameOfCorruptRecord": CORRUPT}).alias("j")))
-    ok = parsed.where(F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull())
-    parts = [F.coalesce(F.col(f"j.{f}"), F.lit(null_token)) for f in fields]
-    return ok.select(F.concat_ws(sep, *parts).alias("record"))
+    texts = lines.select(field_texts(F.col("line"), fields).alias("texts")).where(F.col("texts").isNotNull())
+    return texts.select(F.array_join("texts", sep, null_token).alias("record"))
 
 
 def write_records(records: DataFrame, path: str) -> None:

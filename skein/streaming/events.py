@@ -50,12 +50,6 @@ def _decoded(records: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
         F.from_json(text, schema).alias("j"))
 
 
-def json_messages(records: DataFrame) -> DataFrame:
-    """Decode topic values as UTF-8 JSON without a schema; unreadable values give NULL."""
-    return records.select("topic", "partition", "offset",
-                          F.try_parse_json(strip_ws(_text("value"))).alias("message"))
-
-
 def _j(name: str) -> Column:
     return F.col(f"j.{name}")
 
