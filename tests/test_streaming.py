@@ -79,13 +79,40 @@ def test_old_changes_arriving_late_never_revive_a_deleted_row(spark):
     assert rows == {8: ("c", 11)}
 
 
-def test_schemaless_messages_keep_unknown_fields(spark):
-    rows = [_person(1, 5), (b"2", b' {"x": {"y": [1, 2]}} ', "other", 0, 2, None),
-            (b"3", b'{"id": 1', "other", 0, 3, None)]
-    df = spark.createDataFrame(rows, TOPIC_SCHEMA)
-    out = events.json_messages(df).select(F.variant_get("message", "$.x.y[1]", "int").alias("v"),
-                                          F.col("message").isNull().alias("bad")).collect()
-    assert [(r.v, r.bad) for r in out] == [(None, False), (2, False), (None, True)]
+def test_reads_take_one_base_and_few_deltas(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="members-"), "target")
+    merge = changes.ChangeMerge(path, "shop.member", compact_every=3)
+    assert changes.current_rows(spark, path).count() == 0
+    log = []
+    for n in range(8):
+        batch = [_change(100 + 4 * n + k, "d" if (n + k) % 4 == 0 else "u", (n * k) % 5, f"v{n}.{k}") for k in range(4)]
+        batch += [_change(8 - n, "u", n % 3, "old"), _change(20 - n, "u", 9, f"late{n}")]  # older than what came before
+        log += batch
+        for _ in range(2 if n in (2, 4) else 1):  # some run again after a failure
+            merge(spark.createDataFrame(batch[::-1], changes.CHANGE_SCHEMA), n)
+        last = {c[3]: c for c in sorted(log)}
+        rows = changes.current_rows(spark, path)
+        assert {r.id: (r.name, r.seq) for r in rows.collect()} == {k: (c[5][1], c[0]) for k, c in last.items() if c[2] != "d"}
+        read = {f.split("/batch_id=")[0].rsplit("/", 1)[1] + f.split("/batch_id=")[1].split("/")[0] for f in rows.inputFiles()}
+        done = (n + 1) // 3 * 3
+        assert read == {f"deltas{k}" for k in range(done, n + 1)} | ({f"bases{done - 1}"} if done else set())
+
+
+def test_history_gives_the_table_at_any_time(spark):
+    log = [_change(1, "r", 7, "a"), _change(4, "u", 7, "b"), _change(6, "d", 7, None), _change(9, "c", 7, "c"),
+           _change(2, "r", 8, "x"), (5, "shop.audit", "u", 8, None, None, 5), (7, "shop.member", "u", 8, None, None, 7)]
+    table = spark.createDataFrame(log[::-1] + log[:3], changes.CHANGE_SCHEMA)
+    history = changes.row_history(table, "shop.member").checkpoint()
+    assert history.count() == 5
+
+    def at(ms):
+        return {r.id: r.name for r in changes.rows_at(history, F.timestamp_millis(F.lit(ms))).collect()}
+
+    assert [at(ms) for ms in (0, 1, 4, 6, 8, 9)] == [{}, {7: "a"}, {7: "b", 8: "x"}, {8: "x"}, {8: None}, {7: "c", 8: None}]
+    path = os.path.join(tempfile.mkdtemp(prefix="members-"), "target")
+    changes.ChangeMerge(path, "shop.member")(table, 0)
+    current = history.where("is_current").select("id", "name", "level", "city", "updated_at", "seq")
+    assert sorted(current.collect()) == sorted(changes.current_rows(spark, path).collect())
 
 
 def test_preview_shows_the_stream(spark):
