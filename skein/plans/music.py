@@ -237,15 +237,19 @@ def top_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, n: int,
         "_block", "_limit", "_g")
 
 
-def item_cf_recall(rates: DataFrame, scores: DataFrame, table: str, run_date: str,
-                   n: int = 30) -> DataFrame:
-    """Each user's N best-scored songs they never played, written to ``table``."""
+def item_cf_top_n(rates: DataFrame, scores: DataFrame, n: int = 30) -> DataFrame:
+    """Each user's N best-scored songs they never played."""
     users = rates.groupBy("user_id").agg(F.count(F.lit(1)).alias("history"))
     items = scores.where(F.col("score").isNotNull())
     top = top_unseen(users, items, rates.select("user_id", "music_id"), n,
                      [rank_key("score").desc(), F.col("music_id").asc()])
-    out = top.select("user_id", "music_id", "score", F.col("rank").cast("int").alias("rank"))
-    return overwrite_partition(out, table, run_date)
+    return top.select("user_id", "music_id", "score", F.col("rank").cast("int").alias("rank"))
+
+
+def item_cf_recall(rates: DataFrame, scores: DataFrame, table: str, run_date: str,
+                   n: int = 30) -> DataFrame:
+    """Write the day's item-CF recall into ``table`` (partition ``date``) and return it."""
+    return overwrite_partition(item_cf_top_n(rates, scores, n), table, run_date)
 
 
 # ------------------------------------------------------------------------- queries
