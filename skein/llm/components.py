@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,19 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """``node, root`` for every node of ``edges`` (``a, b``), with the smallest node as root.
 
     Alternates two steps that replace a node's links by links to its smallest
     neighbour until nothing changes, about log(nodes) times. Every step is
-    aggregations and joins and is stored, so lost executors cost one step.
+    aggregations and joins and is stored, so lost executors cost one step. Steps
+    go to ``folder``, or else to a new one that stays.
     """
     spark = edges.sparkSession
+    folder, steps = folder or scratch_path(spark, "components"), count()
 
     def stored(df: DataFrame) -> tuple[DataFrame, tuple]:
-        path = scratch_path(spark, "components")
+        path = f"{folder}/step={next(steps)}"
         df.write.parquet(path)
         df = spark.read.parquet(path)
         return df, tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())

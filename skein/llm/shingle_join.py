@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
+from skein.llm.set_blocks import block_visits
 from skein.llm.word_hashes import WHITE_SPACE, mix, words_of
-from skein.session import scratch_path
+from skein.session import scratch_folder, scratch_path
 from skein.sources.tables import read_table
 
 SKETCH_BITS = 22
 SKETCH_PARTS = 64
-#: Nodes of one cluster that are multiplied at once, and n-grams per multiplication.
-BLOCK_NODES = 512
+#: N-grams per multiplication.
 BLOCK_COLUMNS = 4096
 
 
@@ -58,8 +58,8 @@ def shingle_sets(texts: pa.Array, words: int):
             at += n
 
 
-def summarize_sets(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id, key, n, node`` of each document, and the rarity class of each hash bucket."""
+def summarize_sets(docs: DataFrame, words: int, path: str) -> tuple[DataFrame, np.ndarray]:
+    """``doc_id, key, n, node`` of each document, stored at ``path``, and the rarity class of each hash bucket."""
     part = (1 << SKETCH_BITS) // SKETCH_PARTS
 
     def run(batches):
@@ -79,7 +79,7 @@ def summarize_sets(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
                                           pa.array([b.tobytes() for b in blobs], pa.binary())], names=names)
 
     names = ["doc_id", "key", "n", "node", "part", "counts"]
-    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "sets")
+    spark = docs.sparkSession
     docs.select("doc_id", "key", "text").mapInArrow(
         run, "doc_id long, key long, n long, node long, part int, counts binary").write.parquet(path)
     stored = spark.read.parquet(path)
@@ -158,25 +158,6 @@ def _spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: int)
     return links
 
 
-def _visits(members: DataFrame) -> DataFrame:
-    """``node, visits``: the blocks ``(block, i, j)`` that each node's set must be sent to.
-
-    ``members`` has ``node, cluster``. A cluster is one block or, beyond
-    ``BLOCK_NODES``, a block for each two of its parts. A node with very many
-    visits has several rows.
-    """
-    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-    parts = F.ceil(F.col("m") / BLOCK_NODES).cast("int")
-    own = F.pmod(F.xxhash64("node"), parts).cast("int")
-    other = F.explode(F.when(parts == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), parts - 1), lambda part: part != own)))
-    inside = members.join(sizes, "cluster").select("node", F.col("cluster").alias("block"), own.alias("own"), other.alias("other"))
-    inside = inside.select("node", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    nth = F.row_number().over(Window.partitionBy("node").orderBy("block", "i", "j"))
-    return inside.withColumn("chunk", F.floor(nth / BLOCK_NODES)).groupBy("node", "chunk").agg(
-        F.collect_list(F.struct("block", "i", "j")).alias("visits")).drop("chunk")
-
-
 def block_links(sets: DataFrame, similarity: int) -> DataFrame:
     """The links ``a, b`` that span each block's components; ``sets`` has ``visits, node, grams``."""
     def run(table: pa.Table) -> pa.Table:
@@ -228,7 +209,7 @@ def _with_partner(members: DataFrame, similarity: int) -> DataFrame:
     filled = members.groupBy("cluster", "step").agg(F.count(F.lit(1)).alias("m"))
     around = filled.select("cluster", "m", F.explode(F.array([F.col("step") + k for k in (-1, 0, 1)])).alias("step"))
     around = around.groupBy("cluster", "step").agg(F.sum("m").alias("m")).where("m > 1")
-    return members.join(around, ["cluster", "step"], "left_semi").select("node", "cluster")
+    return members.join(around, ["cluster", "step"], "left_semi").select("node", "cluster", "n")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> DataFrame:
@@ -247,13 +228,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> Da
     spark = docs.sparkSession
     text = F.col("text").cast("string")
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
-    info, rarity = summarize_sets(docs, words)
+    result = scratch_path(spark, "near-duplicates")
+    with scratch_folder(spark, "shingle-join") as base:
+        _grouped(docs, words, similarity, base).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def _grouped(docs: DataFrame, words: int, similarity: int, base: str) -> DataFrame:
+    """The result for cleaned ``docs`` (``doc_id, key, text``), from intermediate data in the folder ``base``."""
+    spark = docs.sparkSession
+    info, rarity = summarize_sets(docs, words, f"{base}/sets")
     rarity = spark.sparkContext.broadcast(rarity)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
 
     rare = rare_shingles(docs, words, similarity, rarity)
     shared = stored(_within_several(rare, "gram", "node").distinct(), "shared-shingles")
@@ -261,7 +250,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> Da
     mixed = stored(_within_several(shared.drop("owner").join(clusters, "node"), "gram", "cluster").drop("owner"), "mixed-shingles")
     members = clusters.unionByName(_guests(mixed)).distinct()
     sizes = info.where("node is not null").groupBy("node").agg(F.first("n").alias("n"))
-    visits = _visits(_with_partner(members.join(sizes, "node"), similarity))
+    visits = block_visits(_with_partner(members.join(sizes, "node"), similarity))
     keys = info.groupBy("node").agg(F.min("key").alias("key")).join(visits, "node")
 
     def ordered_sets(batches):
@@ -273,7 +262,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 75) -> Da
     once = docs.select("key", "text").join(keys, "key").dropDuplicates(["key", "node", "visits"])
     sets = once.select("node", "visits", "text").mapInArrow(
         ordered_sets, "node long, visits array<struct<block:long,i:int,j:int>>, grams binary")
-    roots = connected_components(block_links(sets, similarity))
+    roots = connected_components(block_links(sets, similarity), f"{base}/components")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("key").alias("doc_key"))
     nodes = info.where("node is not null").groupBy("node").agg(F.min(place).alias("least")).join(roots, "node", "left")
     nodes = nodes.select("node", "least", F.coalesce("root", "node").alias("root"))

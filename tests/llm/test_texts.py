@@ -132,6 +132,20 @@ def test_short_lines_and_lines_without_spaces_repeat_too(spark):
         (2, 0, 1, 0), (2, 2, 1, 2), (2, 3, 1, 3), (2, 4, 1, 4)]
 
 
+@pytest.mark.parametrize("word", ["concat('word', id)", "translate(id, '0123456789', '零一二三四五六七八九')"])
+def test_a_million_different_one_word_lines_repeat_nothing(spark, word):
+    lines = spark.range(1_000_000).selectExpr("id div 1000 as doc_id", f"{word} as word")
+    assert lines.select("word").distinct().count() == 1_000_000
+    rows = lines.groupBy("doc_id").agg(F.array_join(F.collect_list("word"), "\n").alias("text"))
+    assert line_dedup.repeated_lines(rows).count() == 0
+
+
+def test_removing_lines_keeps_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(1, "a b\nc", 1, 2, 3), (2, "A b\nd", 4, 5, 6)], "doc_id long, text string, key int, gone int, _key int")
+    kept = line_dedup.remove_lines(rows, line_dedup.repeated_lines(rows))
+    assert kept.columns == rows.columns and sorted(map(tuple, kept.collect())) == [(1, "a b\nc", 1, 2, 3), (2, "d", 4, 5, 6)]
+
+
 def test_a_line_that_is_everywhere_is_reduced_before_the_shuffle(spark):
     lines = spark.range(1000).selectExpr("7L as class", "id as at", "array(1, 2) as words")
     classes = line_dedup.line_classes(lines)
