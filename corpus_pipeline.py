@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.line_dedup import remove_lines, repeated_lines
+from skein.llm.line_dedup import free_name, remove_lines, repeated_lines
 from skein.llm.packing import default_tokenizer, pack_documents
 from skein.llm.secrets import find_secrets, redact
 from skein.llm.shingle_join import near_duplicates
@@ -34,16 +34,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove every line that repeats an earlier one. A document left without words goes, if it had any."""
-    cleaned = remove_lines(docs.withColumn("_had", F.col("text").rlike(r"\S")), repeated_lines(docs))
-    kept = cleaned.where(F.coalesce(~F.col("_had") | F.col("text").rlike(r"\S"), F.lit(True)))
+    had = free_name(docs, "had")
+    cleaned = remove_lines(docs.withColumn(had, F.col("text").rlike(r"\S")), repeated_lines(docs))
+    kept = cleaned.where(F.coalesce(~F.col(had) | F.col("text").rlike(r"\S"), F.lit(True)))
     return _with_text(kept, F.col("text")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    gone = near_duplicates(docs).where("not is_first").select(F.col("doc_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.col("text").cast("string")))
-    return keyed.join(gone, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
+    key = free_name(docs, "key")
+    gone = near_duplicates(docs).where("not is_first").select(F.col("doc_key").alias(key)).distinct()
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.col("text").cast("string")))
+    return keyed.join(gone, key, "left_anti").dropDuplicates([key]).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
