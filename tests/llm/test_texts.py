@@ -136,10 +136,10 @@ def test_near_equal_lines_do_not_form_all_pairs(spark, tmp_path):
     lines = [f"made up line number {i} of a licence that differs in one word only from all the others" for i in range(400)]
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
     words = line_dedup._by_rarity(F.col("text"), line_dedup.word_rarity(docs))
-    classes = docs.select(F.xxhash64(words).alias("class"), F.col("doc_id").alias("first"), F.transform(
+    first = F.struct("doc_id", F.lit(0).alias("line"), F.lit(0).alias("doc_key")).alias("first")
+    classes = docs.select(F.xxhash64(words).alias("class"), first, F.transform(
         words, lambda w: w.bitwiseAND((1 << 31) - 1).cast("int")).alias("words"))
-    classes = classes.select("*", *[line_dedup._bits(F.col("words"), part).alias(f"bits{part}") for part in range(2)])
-    found = line_dedup.earlier_matches(classes, 75, str(tmp_path))
+    found = line_dedup.earlier_matches(classes.withColumn("bits", line_dedup._bits(F.col("words"))), 75, str(tmp_path))
     assert found.select("class").distinct().count() == found.count() == 399
     assert sum(spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("led", "rest")) < 4000
 
