@@ -68,14 +68,16 @@ def person_events(records: DataFrame, append_time: bool = False) -> DataFrame:
                               F.timestamp_millis(_j("timestamp")).alias("event_time"), *extra)
 
 
-def order_events(records: DataFrame) -> DataFrame:
+def order_events(records: DataFrame, append_time: bool = False) -> DataFrame:
+    """Valid order records: every field present, a non-blank name; redeliveries kept."""
     d = _decoded(records, ORDER_TOPIC, ORDER_SCHEMA)
     ok = (_j("id").isNotNull() & _j("amount").isNotNull() & _j("timestamp").isNotNull()
           & _j("type").isNotNull() & _j("name").isNotNull() & ~is_blank(_j("name")))
+    extra = ["append_time"] if append_time else []
     return d.where(ok).select("partition", "offset", _j("id").alias("id"),
                               _j("amount").alias("amount"), _j("type").alias("type"),
                               _j("name").alias("name"),
-                              F.timestamp_millis(_j("timestamp")).alias("event_time"))
+                              F.timestamp_millis(_j("timestamp")).alias("event_time"), *extra)
 
 
 def windowed(events: DataFrame, size: str, delay: str, keys: list[str], aggs: list[Column]
@@ -235,6 +237,12 @@ def q_late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_event_report(person_events(read_table(spark, tables_dir, "topic_log"), append_time=True))
 
 
+def q_late_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order records per window that the order totals' two-minute watermark would drop as late."""
+    from skein.sources.tables import read_table
+    return late_event_report(order_events(read_table(spark, tables_dir, "topic_log"), append_time=True))
+
+
 def topic_tail(records: DataFrame, n: int = 100) -> DataFrame:
     """Offset range of every topic partition and its ``n`` latest records, decoded."""
     from skein.operators.ordering import top_k_per_group
@@ -426,10 +434,10 @@ FROM cells GROUP BY rowkey, qualifier"""
 
 _ORDERS_SQL = r"""
 orders AS (
-  SELECT TRY_CAST(j->>'id' AS BIGINT) AS id, TRY_CAST(j->>'amount' AS DECIMAL(38,2)) AS amount,
+  SELECT partition, "offset", append_time, TRY_CAST(j->>'id' AS BIGINT) AS id, TRY_CAST(j->>'amount' AS DECIMAL(38,2)) AS amount,
          TRY_CAST(j->>'type' AS INTEGER) AS type, j->>'name' AS name,
          make_timestamp(TRY_CAST(j->>'timestamp' AS BIGINT) * 1000) AS event_time
-  FROM (SELECT TRY_CAST(regexp_replace(try(decode(value)), '^\s+|\s+$', '', 'g') AS JSON) AS j
+  FROM (SELECT partition, "offset", timestamp AS append_time, TRY_CAST(regexp_replace(try(decode(value)), '^\s+|\s+$', '', 'g') AS JSON) AS j
         FROM topic_log WHERE topic = 'order_events')
   WHERE json_type(j->'id') IN ('BIGINT', 'UBIGINT') AND json_type(j->'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
     AND json_type(j->'type') IN ('BIGINT', 'UBIGINT') AND json_type(j->'name') = 'VARCHAR'
@@ -450,10 +458,10 @@ SELECT time_bucket(INTERVAL 1 SECOND, event_time) AS window_start,
        coalesce(list(id ORDER BY id) FILTER (WHERE side = 'o'), []::BIGINT[]) AS order_ids
 FROM both_sides GROUP BY ALL"""
 
-LATE_EVENT_REPORT_SQL = "WITH" + _PERSONS_SQL + """,
+_LATE_SQL = """,
 seen AS (SELECT epoch_us(event_time) AS et,
                 max(epoch_us(event_time)) OVER (ORDER BY append_time, partition, "offset"
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM persons),
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM {events}),
 tagged AS (SELECT floor(et / 10000000) * 10000000 AS s,
                   prev - 120000000 - (floor(et / 10000000) * 10000000 + 10000000) AS miss FROM seen)
 SELECT make_timestamp(CAST(s AS BIGINT)) AS window_start,
@@ -462,3 +470,5 @@ SELECT make_timestamp(CAST(s AS BIGINT)) AS window_start,
        count(*) - count(*) FILTER (WHERE miss >= 0) AS kept,
        max(miss) FILTER (WHERE miss >= 0) / 1000000 AS worst_miss_seconds
 FROM tagged GROUP BY s"""
+LATE_EVENT_REPORT_SQL = "WITH" + _PERSONS_SQL + _LATE_SQL.format(events="persons")
+LATE_ORDER_REPORT_SQL = "WITH" + _ORDERS_SQL + _LATE_SQL.format(events="orders")
