@@ -3,12 +3,12 @@ product, and no window without a partition key (which would run in one task)."""
 
 import pytest
 
-from skein.plans import (business, clicks, device_log, friends, kmeans, music, music_als, ratings,
+from skein.plans import (business, clicks, device_log, follow_suggestions, friends, kmeans, music, music_als, ratings,
                          recall_quality, shop, table_changes, text_jobs, warehouse)
 from skein.streaming import changes, events, json_messages
 
 MODULES = [music, music_als, text_jobs, business, clicks, device_log, ratings, shop, friends,
-           kmeans, warehouse, events, changes, json_messages, table_changes, recall_quality]
+           follow_suggestions, kmeans, warehouse, events, changes, json_messages, table_changes, recall_quality]
 def _nodes(node):
     yield node
     children = node.children()
