@@ -1,24 +1,10 @@
-"""Joins whose broadcast side is checked before it is broadcast, and group totals."""
+"""Group totals beside their rows, and frames ready for a self-join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def size_checked_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                      max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``small`` to every task of ``big`` when it has at most ``max_rows`` rows.
-
-    Low-cardinality keys (a month, a region) would otherwise send all rows of a
-    key to one shuffle task; beyond the limit the join is a normal shuffle join.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def attach_group_total(df: DataFrame, keys: list[str], value, out: str) -> DataFrame:
     """Add the per-group sum of ``value`` to every row.

@@ -130,7 +130,8 @@ def ordered_window(df: DataFrame, group: list[str], tie: list[Column], order: li
         key_rows.add((b[PID], *tuple(b["lo"])))
         key_rows.add((b[PID], *tuple(b["hi"])))
     keys = spark.createDataFrame(sorted(key_rows, key=lambda r: r[0]), key_schema)
-    edge = sliced.join(F.broadcast(keys), [PID, *group], "left_semi")
+    same = [sliced[c].eqNullSafe(keys[c]) for c in [PID, *group]]  # rows without a group form one, too
+    edge = sliced.join(F.broadcast(keys), same, "left_semi")
 
     sum_values = sorted({s.value for s in specs if s.kind in ("sum_rows", "sum_range", "sum_remaining")})
     max_values = sorted({s.value for s in specs if s.kind == "max_before"})
@@ -290,8 +291,3 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "position",
     """1-based position of every row in a total order, without a one-task window."""
     return ordered_window(df, [], tie if tie is not None else order, order,
                           [WindowSpec(out, "row_number")])
-
-
-def global_rank(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame:
-    """``1 + number of rows ordered strictly before``; peers share a rank."""
-    return ordered_window(df, [], order, order, [WindowSpec(out, "rank")])

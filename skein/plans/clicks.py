@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.operators.ordering import global_rank, top_k_per_group
+from skein.operators.ordering import top_k_per_group
+from skein.operators.ranks import rank_values
 from skein.sources.tables import read_table
 
 CLICK_LOG_SCHEMA = T.StructType([
@@ -157,7 +158,7 @@ def wilson_ranking(log: DataFrame) -> DataFrame:
     per_item = rows.groupBy("newsid").agg(F.count(F.lit(1)).alias("views"),
                                           F.count_if(F.col("target") == 1).alias("clicks"))
     scored = per_item.withColumn("wilson", wilson_lower_bound("views", "clicks"))
-    ranked = global_rank(scored, [F.col("wilson").desc()])
+    ranked = rank_values(scored.checkpoint(), "wilson")
     return ranked.select("newsid", "views", "clicks", "wilson", F.col("rank").cast("int"))
 
 

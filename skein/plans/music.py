@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.text import parse_finite, strip_ws
-from skein.operators.joins import attach_group_total, size_checked_join
+from skein.operators.joins import attach_group_total
 from skein.operators.ordering import WindowSpec, ordered_window, top_k_per_group
 from skein.operators.pairs import salted_self_pairs
 from skein.plans.recall_tables import ensure_table, overwrite_partition, require_table
-from skein.session import scratch_path
+from skein.session import scratch_path, shuffle_partitions
 from skein.sources.tables import read_table
 
 RUN_DATE = "2027-01-01"
@@ -224,17 +224,24 @@ def top_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, n: int,
     ``items``: item rows with ``music_id`` plus the order columns;
     ``seen``: (user_id, music_id). A user's answer lies within the first
     ``n + history`` items, so only those ranks are joined, in blocks of ``n``.
+
+    Every user wants the first block, and whoever wants a block wants all before
+    it. Block b therefore has ``tasks / (b + 1)`` copies, each for a part of the
+    users: no copy meets more than its share of all (user, block) rows, and the
+    copies together are few, about ``tasks * log(tasks)``.
     """
     block = max(n, 1)
     ranked = ordered_window(items, [], item_order, item_order, [WindowSpec("_g", "row_number")])
     ranked = ranked.withColumn("_block", F.floor((F.col("_g") - 1) / block))
     wants = users.select("user_id", (F.col("history") + n).alias("_limit")).withColumn(
         "_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_limit") - 1) / block))))
-    # every user wants block 0, so the song side goes to all tasks when it is small enough
-    cand = size_checked_join(wants, ranked, ["_block"]).where(F.col("_g") <= F.col("_limit"))
+    copies = F.ceil(shuffle_partitions(users.sparkSession) / (F.col("_block") + 1))
+    wants = wants.withColumn("_copy", F.pmod(F.xxhash64("user_id"), copies))
+    ranked = ranked.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    cand = wants.join(ranked, ["_block", "_copy"]).where(F.col("_g") <= F.col("_limit"))
     cand = cand.join(seen, ["user_id", "music_id"], "left_anti")
     return top_k_per_group(cand, ["user_id"], [F.col("_g").asc()], n, rank_col).drop(
-        "_block", "_limit", "_g")
+        "_block", "_copy", "_limit", "_g")
 
 
 def item_cf_top_n(rates: DataFrame, scores: DataFrame, n: int = 30) -> DataFrame:
@@ -462,6 +469,30 @@ def listen_hour_profile(listen: DataFrame) -> DataFrame:
                            F.try_divide(F.col("seconds"), F.col("_total")).alias("share"))
 
 
+def cohort_listening_report(listen: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Users, listeners and seconds played per (gender, age, salary) cohort, silent cohorts included."""
+    played = valid_plays(listen).groupBy("user_id").agg(F.sum("seconds").alias("seconds"))
+    members = played.join(profile_cohorts(profiles), "user_id", "right")
+    return members.groupBy("gender", "age", "salary").agg(
+        F.count("user_id").alias("users"), F.count("seconds").alias("listeners"),
+        F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("seconds"))
+
+
+def q_cohort_listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How large the cohorts are that cohort recall draws neighbours from, and how much they listen."""
+    return cohort_listening_report(read_table(spark, tables_dir, "user_listen"),
+                                   read_table(spark, tables_dir, "user_profile"))
+
+
+COHORT_LISTENING_REPORT_SQL = "WITH" + RATES_CTE_SQL + r""",
+s AS (SELECT user_id, sum(seconds) AS seconds FROM valid GROUP BY ALL),
+c AS (SELECT DISTINCT regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS user_id, gender, age, salary FROM user_profile
+      WHERE gender IS NOT NULL AND age IS NOT NULL AND salary IS NOT NULL)
+SELECT gender, age, salary, count(c.user_id) AS users, count(s.user_id) AS listeners,
+       coalesce(sum(s.seconds), 0.0) AS seconds
+FROM c LEFT JOIN s USING (user_id) GROUP BY ALL"""
+
+
 def q_listen_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays, seconds and share of listening time per user and hour of day."""
     return listen_hour_profile(read_table(spark, tables_dir, "user_listen"))

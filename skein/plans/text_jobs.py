@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skein.functions.text import (field, is_blank, parse_decimal, parse_whole, split_keep_inner,
                                   strip_punctuation, strip_ws)
 from skein.operators.ordering import WindowSpec, global_row_number, ordered_window
+from skein.operators.ranks import rank_values
 from skein.session import scratch_path, shuffle_partitions
 from skein.sources.tables import read_lines
 
@@ -149,11 +150,9 @@ def merge_subject_scores(scored: DataFrame) -> DataFrame:
 
 def subject_score_ranks(scored: DataFrame) -> DataFrame:
     """rank, dense rank and row number of scores within each subject."""
-    tie = [F.col("score").desc()]
     order = [F.col("score").desc(), F.col("name").asc(), F.col("id").asc()]
-    ranked = ordered_window(scored, ["subject"], tie, order, [
-        WindowSpec("rnk", "rank"), WindowSpec("dense_rnk", "dense_rank"),
-        WindowSpec("row_num", "row_number")])
+    numbered = ordered_window(scored, ["subject"], order, order, [WindowSpec("row_num", "row_number")])
+    ranked = rank_values(numbered, "score", ["subject"], "rnk", "dense_rnk")
     return ranked.select("subject", "id", "name", "score", *[
         F.col(c).cast("int").alias(c) for c in ("rnk", "dense_rnk", "row_num")])
 

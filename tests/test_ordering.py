@@ -5,7 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skein.operators.ordering import WindowSpec, global_rank, ordered_window, top_k_per_group
+from skein.operators.ordering import WindowSpec, ordered_window, top_k_per_group
+from skein.operators.ranks import rank_values
 
 
 def _rows():
@@ -50,13 +51,21 @@ def test_ordered_window_matches_plain_window(spark):
     assert not bad, bad[:3]
 
 
-def test_global_rank_ties(spark):
+def test_rank_ties(spark):
     df = spark.createDataFrame([(i, i % 17) for i in range(500)], "id int, s int")
-    got = {r["id"]: r["rank"] for r in global_rank(df, [F.col("s").desc()]).collect()}
+    got = {r["id"]: r["rank"] for r in rank_values(df, "s").collect()}
     for i in range(500):
         assert got[i] == 1 + sum(1 for j in range(500) if j % 17 > i % 17)
 
 
+def test_a_value_of_most_rows_is_ranked_as_one_row(spark):
+    rows = [("a", 0.0)] * 900 + [("a", 2.0), ("a", -0.0), ("a", None), ("a", float("nan")), (None, 5.0), (None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    found = rank_values(df, "v", ["g"], "r", "d").distinct().collect()
+    assert {(r.g, str(r.v).lstrip("-"), r.r, r.d) for r in found} == {
+        ("a", "nan", 1, 1), ("a", "2.0", 2, 2), ("a", "0.0", 3, 3), ("a", "None", 904, 4), (None, "7.0", 1, 1), (None, "5.0", 2, 2)}
+
+
 def test_top_k_per_group_keeps_all_when_k_is_zero(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "g string, v int")
     assert top_k_per_group(df, ["g"], [F.col("v").desc()], 0).count() == 3
@@ -71,7 +80,7 @@ def test_ordered_window_on_empty_input_keeps_its_columns(spark):
         WindowSpec("rn", "row_number"), WindowSpec("s", "sum_rows", "v"),
         WindowSpec("p", "lag", "v", 1, 0), WindowSpec("n", "lead", "v", 1)])
     assert out.columns == ["g", "k", "v", "rn", "s", "p", "n"] and out.count() == 0
-    assert global_rank(df, order).count() == 0
+    assert rank_values(df, "k").count() == 0
 
 
 def test_suffix_columns_allows_a_self_join(spark):
