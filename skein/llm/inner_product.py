@@ -47,16 +47,10 @@ def search_balls(k: int):
         bounds = bounds + np.abs(bounds) * 1e-9 + 1e-6  # rounding must not hide a tie
         most = np.stack([bounds[:, path].min(1) for path in paths], axis=1)
 
-        # Scores are whole numbers; a fraction below one half puts smaller ids first among equals.
-        fraction = 0.5 - np.arange(1, len(matrix) + 1)[:, None] / (2 * len(matrix) + 2)
-        asked = np.concatenate([queries, np.ones((len(queries), 1))], axis=1)
-
         def going(active, leaf, kth):
-            return most[active, leaf] + 0.5 >= kth
+            return most[active, leaf] >= kth
 
-        scores, rows = visit_leaves(asked, np.concatenate([matrix, fraction], axis=1), leaves, (-most).argsort(1),
-                                    going, k + 1, floor)
-        return np.floor(scores), rows
+        return visit_leaves(queries, matrix, leaves, (-most).argsort(1), going, k + 1, floor)
 
     return search
 

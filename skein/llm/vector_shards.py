@@ -73,7 +73,7 @@ def query_blocks(queries: DataFrame) -> DataFrame:
 def visit_leaves(queries: np.ndarray, points: np.ndarray, leaves: list[np.ndarray], order: np.ndarray,
                  going: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], k: int,
                  floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``k`` largest inner products and their rows, leaf by leaf in ``order``.
+    """Each query's ``k`` largest inner products and their rows, leaf by leaf in ``order``; ties go to the first rows.
 
     Every few leaves, ``going(active, next_leaf, kth)`` says which of the active
     queries must go on, given the next leaf and the kth score so far.
@@ -92,6 +92,10 @@ def visit_leaves(queries: np.ndarray, points: np.ndarray, leaves: list[np.ndarra
             scores = np.concatenate([best[who], queries[who] @ points[leaves[leaf]].T], axis=1)
             found = np.concatenate([rows[who], np.broadcast_to(leaves[leaf], (len(who), len(leaves[leaf])))], axis=1)
             top = np.argpartition(-scores, k - 1, axis=1)[:, :k]  # the kth score comes last
+            last = np.take_along_axis(scores, top[:, -1:], 1)
+            cut = (scores == last).sum(1) > (np.take_along_axis(scores, top, 1) == last).sum(1)
+            if cut.any():  # equal scores were cut: keep the first rows, which have the smallest ids
+                top[cut] = np.lexsort((found[cut], -scores[cut]), axis=1)[:, :k]
             best[who], rows[who] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
     return best, rows
 

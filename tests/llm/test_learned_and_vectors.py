@@ -113,6 +113,18 @@ def test_cosine_neighbours_reach_their_recall(spark):
     assert near_neighbours.nearest_by_cosine(df.limit(0), df).count() == 0
 
 
+def test_equal_scores_of_different_vectors_go_to_the_smallest_ids(spark):
+    pairs = [(a, b) for a in range(1, 30) for b in range(a)][:400]
+    ids = [int(i) for i in np.random.default_rng(3).permutation(5000)[:400]]
+    rows = [(i, [1.0, *[float(n in pair) for n in range(30)]]) for i, pair in zip(ids, pairs)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(9999, [1.0] + [0.0] * 30)], df.schema)
+    big = [F.transform("embedding", lambda x: x * 2 ** 22).alias("vector")]
+    for found in (near_neighbours.nearest_by_cosine(df, asked),
+                  inner_product.top_inner_products(df.select("vec_id", *big), asked.select("vec_id", *big))):
+        assert [r.vec_id for r in found.orderBy("rank").collect()] == sorted(ids)[:5]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(1, 60)] + [(100, n) for n in range(101, 140)] + [(7, 7)]
     found = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
