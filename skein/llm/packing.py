@@ -67,7 +67,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
     at = F.col("at")
-    stream = encoded.join(offsets, "part").withColumn("at", F.col("base") + F.col("part_start"))
+    # One row per partition, so every task can hold them all and the ids stay where they are.
+    stream = encoded.join(F.broadcast(offsets), "part").withColumn("at", F.col("base") + F.col("part_start"))
 
     def piece(sequence):
         first = F.greatest(sequence * length, at)
