@@ -295,6 +295,15 @@ def test_top_unseen_matches_brute_force_for_long_histories(spark):
         assert [m for _, m in sorted(got.get(u, []))] == expect, u
 
 
+def test_few_raters_are_a_list_and_many_a_bitmap(spark):
+    rows = [(1, 7), (1, 7), (1, 90_000), *[(2, u) for u in range(1, 1500)], (2, 50_000)]
+    df = spark.createDataFrame(rows, "item_id long, user_id long")
+    found = {(r.item_id, r.bucket): (r.ids, r.bm is not None, r.n) for r in ratings.rater_containers(df).collect()}
+    assert found == {(1, 1): ([7], False, 1), (1, 3): ([90_000], False, 1), (2, 1): (None, True, 1499), (2, 2): ([50_000], False, 1)}
+    sets = {r.item_id: (r.raters, r.has_probe, r.kth_rater) for r in ratings.rater_sets(df, probe=7, k=1500).collect()}
+    assert sets == {1: (2, True, None), 2: (1500, True, 50_000)}
+
+
 def test_rater_bitmaps_handle_zero_and_negative_ids(spark):
     users = [-70000, -40000, -32768, -5, 0, 3, 32768, 32769] + list(range(-20, -14))
     df = spark.createDataFrame([(1, u) for u in users] + [(1, 3)], "item_id long, user_id long")

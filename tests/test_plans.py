@@ -4,10 +4,10 @@ product, and no window without a partition key (which would run in one task)."""
 import pytest
 
 from skein.plans import (business, clicks, device_log, feed_visits, follow_suggestions, friends, kmeans, music, music_als, ratings,
-                         recall_quality, shop, table_changes, text_jobs, warehouse)
+                         recall_quality, reorders, shop, table_changes, text_jobs, warehouse)
 from skein.streaming import changes, events, json_messages
 
-MODULES = [music, feed_visits, music_als, text_jobs, business, clicks, device_log, ratings, shop, friends,
+MODULES = [music, feed_visits, reorders, music_als, text_jobs, business, clicks, device_log, ratings, shop, friends,
            follow_suggestions, kmeans, warehouse, events, changes, json_messages, table_changes, recall_quality]
 def _nodes(node):
     yield node
