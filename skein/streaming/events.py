@@ -38,15 +38,15 @@ PERSON_COLUMNS = "partition int, offset bigint, id bigint, age int, name string,
                  "event_time timestamp"
 
 
-def _text(column: str) -> Column:
+def utf8_text(column: str) -> Column:
     """Bytes as UTF-8 text; malformed bytes give NULL instead of failing the job."""
     return F.try_validate_utf8(F.col(column).cast("string"))
 
 
 def _decoded(records: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
-    text = strip_ws(_text("value"))
+    text = strip_ws(utf8_text("value"))
     return records.where(F.col("topic") == topic).select(
-        "partition", "offset", F.col("timestamp").alias("append_time"),
+        "key", "partition", "offset", F.col("timestamp").alias("append_time"),
         F.from_json(text, schema).alias("j"))
 
 
@@ -68,12 +68,15 @@ def person_events(records: DataFrame, append_time: bool = False) -> DataFrame:
                               F.timestamp_millis(_j("timestamp")).alias("event_time"), *extra)
 
 
-def order_events(records: DataFrame, append_time: bool = False) -> DataFrame:
-    """Valid order records: every field present, a non-blank name; redeliveries kept."""
+def order_events(records: DataFrame, append_time: bool = False, key: bool = False) -> DataFrame:
+    """Valid order records: every field present, a non-blank name; redeliveries kept.
+
+    ``append_time`` and ``key`` also keep these of the topic's record.
+    """
     d = _decoded(records, ORDER_TOPIC, ORDER_SCHEMA)
     ok = (_j("id").isNotNull() & _j("amount").isNotNull() & _j("timestamp").isNotNull()
           & _j("type").isNotNull() & _j("name").isNotNull() & ~is_blank(_j("name")))
-    extra = ["append_time"] if append_time else []
+    extra = ["append_time"] * append_time + ["key"] * key
     return d.where(ok).select("partition", "offset", _j("id").alias("id"),
                               _j("amount").alias("amount"), _j("type").alias("type"),
                               _j("name").alias("name"),
@@ -250,8 +253,8 @@ def topic_tail(records: DataFrame, n: int = 100) -> DataFrame:
                                                        F.max("offset").alias("high_offset"))
     tail = top_k_per_group(records, ["topic", "partition"], [F.col("offset").desc()], n, "_r")
     return tail.join(bounds, ["topic", "partition"]).select(
-        "topic", "partition", "offset", _text("key").alias("key"),
-        _text("value").alias("value"), "low_offset", "high_offset")
+        "topic", "partition", "offset", utf8_text("key").alias("key"),
+        utf8_text("value").alias("value"), "low_offset", "high_offset")
 
 
 def q_topic_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,7 +372,7 @@ def q_socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_result(spark, agg, ["word"], "socket_words")
 
 
-_PERSONS_SQL = r"""
+PERSONS_CTE_SQL = r"""
 persons AS (
   SELECT partition, "offset", TRY_CAST(j->>'id' AS BIGINT) AS id, TRY_CAST(j->>'age' AS INTEGER) AS age,
          j->>'name' AS name, j->>'address' AS address,
@@ -380,12 +383,12 @@ persons AS (
     AND json_type(j->'name') = 'VARCHAR' AND json_type(j->'address') = 'VARCHAR'
     AND json_type(j->'timestamp') IN ('BIGINT', 'UBIGINT') AND regexp_matches(j->>'name', '\S'))"""
 
-TOPIC_PERSON_EVENTS_SQL = ("WITH" + _PERSONS_SQL + "\nSELECT partition, \"offset\", id, age, name, address, "
+TOPIC_PERSON_EVENTS_SQL = ("WITH" + PERSONS_CTE_SQL + "\nSELECT partition, \"offset\", id, age, name, address, "
                            "event_time FROM persons")
 
 
 def _window_sql(size_s: int, key: str) -> str:
-    return ("WITH" + _PERSONS_SQL + f"""
+    return ("WITH" + PERSONS_CTE_SQL + f"""
 SELECT time_bucket(INTERVAL {size_s} SECOND, event_time) AS window_start,
        time_bucket(INTERVAL {size_s} SECOND, event_time) + INTERVAL {size_s} SECOND AS window_end,
        {key}, count(*) AS n
@@ -396,13 +399,13 @@ PERSON_COUNTS_BY_NAME_SQL = _window_sql(10, "name")
 PERSON_COUNTS_BY_AGE_SQL = _window_sql(60, "age")
 ADDRESS_WINDOW_SUMMARY_SQL = _window_sql(5, "address")
 
-WINDOW_VIEWS_PER_USER_SQL = "WITH" + _PERSONS_SQL + """
+WINDOW_VIEWS_PER_USER_SQL = "WITH" + PERSONS_CTE_SQL + """
 SELECT time_bucket(INTERVAL 10 SECOND, event_time) AS window_start,
        time_bucket(INTERVAL 10 SECOND, event_time) + INTERVAL 10 SECOND AS window_end,
        count(*) AS views, count(DISTINCT id) AS users, count(*) / count(DISTINCT id) AS ratio
 FROM persons GROUP BY ALL"""
 
-WINDOW_PERSON_LISTS_SQL = "WITH" + _PERSONS_SQL + """
+WINDOW_PERSON_LISTS_SQL = "WITH" + PERSONS_CTE_SQL + """
 SELECT time_bucket(INTERVAL 10 SECOND, event_time) AS window_start,
        time_bucket(INTERVAL 10 SECOND, event_time) + INTERVAL 10 SECOND AS window_end,
        name, list(id ORDER BY id) AS ids, CAST(count(*) AS INTEGER) AS n
@@ -414,7 +417,7 @@ SELECT topic, partition, "offset", decode(key) AS key, decode(value) AS value,
        max("offset") OVER (PARTITION BY topic, partition) AS high_offset
 FROM topic_log QUALIFY row_number() OVER (PARTITION BY topic, partition ORDER BY "offset" DESC) <= 100"""
 
-EVENTS_TO_TOPIC_SQL = "WITH" + _PERSONS_SQL + """
+EVENTS_TO_TOPIC_SQL = "WITH" + PERSONS_CTE_SQL + """
 SELECT CAST(id AS VARCHAR) AS key,
        to_json({'id': id, 'age': age, 'name': name, 'address': address,
                 'timestamp': epoch_ms(event_time)})::VARCHAR AS value
@@ -422,7 +425,7 @@ FROM persons"""
 
 EVENTS_TO_FILES_SQL = TOPIC_PERSON_EVENTS_SQL
 
-PERSON_CELLS_UPSERT_SQL = "WITH" + _PERSONS_SQL + """,
+PERSON_CELLS_UPSERT_SQL = "WITH" + PERSONS_CTE_SQL + """,
 cells AS (SELECT CAST(id AS VARCHAR) AS rowkey, 'info' AS family, q AS qualifier, v AS value,
                  event_time AS version, "offset" FROM (
   SELECT id, 'age' AS q, CAST(age AS VARCHAR) AS v, event_time, "offset" FROM persons
@@ -432,24 +435,24 @@ SELECT rowkey, arg_max(family, (version, "offset")) AS family, qualifier,
        arg_max(value, (version, "offset")) AS value, max(version) AS version
 FROM cells GROUP BY rowkey, qualifier"""
 
-_ORDERS_SQL = r"""
+ORDERS_CTE_SQL = r"""
 orders AS (
-  SELECT partition, "offset", append_time, TRY_CAST(j->>'id' AS BIGINT) AS id, TRY_CAST(j->>'amount' AS DECIMAL(38,2)) AS amount,
+  SELECT partition, "offset", append_time, key, TRY_CAST(j->>'id' AS BIGINT) AS id, TRY_CAST(j->>'amount' AS DECIMAL(38,2)) AS amount,
          TRY_CAST(j->>'type' AS INTEGER) AS type, j->>'name' AS name,
          make_timestamp(TRY_CAST(j->>'timestamp' AS BIGINT) * 1000) AS event_time
-  FROM (SELECT partition, "offset", timestamp AS append_time, TRY_CAST(regexp_replace(try(decode(value)), '^\s+|\s+$', '', 'g') AS JSON) AS j
+  FROM (SELECT key, partition, "offset", timestamp AS append_time, TRY_CAST(regexp_replace(try(decode(value)), '^\s+|\s+$', '', 'g') AS JSON) AS j
         FROM topic_log WHERE topic = 'order_events')
   WHERE json_type(j->'id') IN ('BIGINT', 'UBIGINT') AND json_type(j->'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
     AND json_type(j->'type') IN ('BIGINT', 'UBIGINT') AND json_type(j->'name') = 'VARCHAR'
     AND json_type(j->'timestamp') IN ('BIGINT', 'UBIGINT') AND regexp_matches(j->>'name', '\S'))"""
 
-ORDER_WINDOW_TOTALS_SQL = "WITH" + _ORDERS_SQL + """
+ORDER_WINDOW_TOTALS_SQL = "WITH" + ORDERS_CTE_SQL + """
 SELECT time_bucket(INTERVAL 10 SECOND, event_time) AS window_start,
        time_bucket(INTERVAL 10 SECOND, event_time) + INTERVAL 10 SECOND AS window_end,
        name, type, CAST(sum(amount) AS DECIMAL(38,2)) AS amount, count(*) AS num
 FROM orders GROUP BY ALL"""
 
-PERSON_ORDER_COGROUP_SQL = "WITH" + _PERSONS_SQL + "," + _ORDERS_SQL + """,
+PERSON_ORDER_COGROUP_SQL = "WITH" + PERSONS_CTE_SQL + "," + ORDERS_CTE_SQL + """,
 both_sides AS (SELECT name, id, event_time, 'p' AS side FROM persons
                UNION ALL SELECT name, id, event_time, 'o' FROM orders)
 SELECT time_bucket(INTERVAL 1 SECOND, event_time) AS window_start,
@@ -470,5 +473,5 @@ SELECT make_timestamp(CAST(s AS BIGINT)) AS window_start,
        count(*) - count(*) FILTER (WHERE miss >= 0) AS kept,
        max(miss) FILTER (WHERE miss >= 0) / 1000000 AS worst_miss_seconds
 FROM tagged GROUP BY s"""
-LATE_EVENT_REPORT_SQL = "WITH" + _PERSONS_SQL + _LATE_SQL.format(events="persons")
-LATE_ORDER_REPORT_SQL = "WITH" + _ORDERS_SQL + _LATE_SQL.format(events="orders")
+LATE_EVENT_REPORT_SQL = "WITH" + PERSONS_CTE_SQL + _LATE_SQL.format(events="persons")
+LATE_ORDER_REPORT_SQL = "WITH" + ORDERS_CTE_SQL + _LATE_SQL.format(events="orders")

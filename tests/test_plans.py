@@ -3,12 +3,14 @@ product, and no window without a partition key (which would run in one task)."""
 
 import pytest
 
-from skein.plans import (business, clicks, device_log, feed_visits, follow_suggestions, friends, kmeans, music, music_als, ratings,
-                         recall_quality, reorders, shop, table_changes, text_jobs, warehouse)
-from skein.streaming import changes, events, json_messages
+from skein.plans import (baskets, business, click_model, clicks, daily_songs, device_log, feed_visits, follow_suggestions,
+                         friends, influence, kmeans, music, music_als, ratings, recall_quality, reorders, shop,
+                         table_changes, text_jobs, warehouse)
+from skein.streaming import changes, events, json_messages, order_customers
 
 MODULES = [music, feed_visits, reorders, music_als, text_jobs, business, clicks, device_log, ratings, shop, friends,
-           follow_suggestions, kmeans, warehouse, events, changes, json_messages, table_changes, recall_quality]
+           follow_suggestions, kmeans, warehouse, events, changes, json_messages, table_changes, recall_quality,
+           baskets, click_model, daily_songs, influence, order_customers]
 def _nodes(node):
     yield node
     children = node.children()
