@@ -9,14 +9,18 @@ arranged so that only blocks that can hold a link are multiplied.
 2. With n-grams ordered rarest first, two sets can reach the threshold only if
    they share one of the first few. Only those are shuffled, and only those
    that two nodes share are kept.
-3. Nodes sharing many of these form a cluster. Each cluster's incidence matrix
-   is multiplied in blocks; overlap counts below the bound that follows from
-   the two set sizes are discarded. A block returns a spanning tree of its
-   links, so a group of n near copies yields n links, not n * n.
-4. If several clusters share a rare n-gram, its nodes also join the cluster that
-   has it most often, so every two nodes that may be linked meet somewhere. A
-   node without a partner of fitting size in a cluster is not sent there.
-5. Connected components over all links give the result.
+3. Nodes sharing many of these form a cluster. If several clusters share a rare
+   n-gram, its nodes also join the cluster that has it most often, so every two
+   nodes that may be linked meet somewhere. A node without a partner of fitting
+   size in a cluster is not sent there.
+4. Clusters grow with the corpus, so they are sent short sketches, not sets. In a
+   sketch each n-gram flips one bit: two sets differ in at least as many n-grams
+   as their sketches in bits. Nodes that may be linked by this bound form groups.
+5. Only the sets of these groups are sent, most of them once. Each group's
+   incidence matrix is multiplied in blocks; overlap counts below the bound that
+   follows from the two set sizes are discarded. A block returns a spanning tree
+   of its links, so a group of n near copies yields n links, not n * n.
+6. Connected components over all links give the result.
 """
 
 from __future__ import annotations
@@ -38,6 +42,13 @@ SKETCH_BITS = 22
 SKETCH_PARTS = 64
 #: N-grams per multiplication.
 BLOCK_COLUMNS = 4096
+#: The fewest bits of a set's sketch; a larger set has one bit for every n-gram at least.
+SKETCH_LENGTH = 1024
+#: Half a block of sketches: so many of them, or so many n-grams of all their sets.
+PART_SKETCHES = 2048
+PART_SKETCHED = 1 << 22
+#: Documents are marked in a table of so many bits (as a power of two) before their sets are sent.
+MARK_BITS = 24
 
 
 def shingle_sets(texts: pa.Array, words: int):
@@ -58,30 +69,48 @@ def shingle_sets(texts: pa.Array, words: int):
             at += n
 
 
+def sketch(s: np.ndarray) -> bytes:
+    """A bit string in which each n-gram flips one bit; its length is a power of two."""
+    length = max(SKETCH_LENGTH, 1 << len(s).bit_length())
+    return np.packbits(np.bincount((s & np.uint64(length - 1)).astype(np.int64), minlength=length) & 1).tobytes()
+
+
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits each row of ``a`` differs from each row of ``b``; longer rows are folded to the shorter length."""
+    length = min(a.shape[1], b.shape[1])
+    a, b = (np.bitwise_xor.reduce(x.reshape(len(x), -1, length), axis=1) for x in (a, b))
+    a, b = (np.unpackbits(x, axis=1).astype(np.float32) * 2 - 1 for x in (a, b))
+    return (length * 8 - a @ b.T) / 2
+
+
 def summarize_sets(docs: DataFrame, words: int, path: str) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id, key, n, node`` of each document, stored at ``path``, and the rarity class of each hash bucket."""
+    """``doc_id, key, n, node, bits`` of each document, stored at ``path``, and the rarity class of each hash bucket.
+
+    ``bits`` is the sketch of the document's set.
+    """
     part = (1 << SKETCH_BITS) // SKETCH_PARTS
 
     def run(batches):
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, bits = [], [], []
             for s in shingle_sets(batch.column(2), words):
                 sizes.append(len(s))
+                bits.append(sketch(s))
                 nodes.append(int(mix(s[:1] * 0 + s.sum(dtype=np.uint64)).view(np.int64)[0]) if len(s) else None)
                 np.add.at(counts, (s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
             none = pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-                                              pa.array(nodes, pa.int64()), *none], names=names)
+                                              pa.array(nodes, pa.int64()), pa.array(bits, pa.binary()), *none], names=names)
         blobs = np.minimum(counts, 255).astype(np.uint8).reshape(SKETCH_PARTS, part)
         none = [pa.nulls(SKETCH_PARTS, pa.int64())] * 4
-        yield pa.RecordBatch.from_arrays([*none, pa.array(range(SKETCH_PARTS), pa.int32()),
+        yield pa.RecordBatch.from_arrays([*none, pa.nulls(SKETCH_PARTS, pa.binary()), pa.array(range(SKETCH_PARTS), pa.int32()),
                                           pa.array([b.tobytes() for b in blobs], pa.binary())], names=names)
 
-    names = ["doc_id", "key", "n", "node", "part", "counts"]
+    names = ["doc_id", "key", "n", "node", "bits", "part", "counts"]
     spark = docs.sparkSession
     docs.select("doc_id", "key", "text").mapInArrow(
-        run, "doc_id long, key long, n long, node long, part int, counts binary").write.parquet(path)
+        run, "doc_id long, key long, n long, node long, bits binary, part int, counts binary").write.parquet(path)
     stored = spark.read.parquet(path)
 
     def add(key, batches):
@@ -128,6 +157,62 @@ def rare_shingles(docs: DataFrame, words: int, similarity: int, rarity) -> DataF
     return docs.select("text").mapInArrow(run, "gram long, node long")
 
 
+def _spanning_tree(nodes: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect every component of the graph whose adjacency matrix is ``linked``."""
+    links, todo = [], np.ones(len(nodes), bool)
+    for start in range(len(nodes)):
+        if todo[start]:
+            todo[start], frontier = False, [start]
+            while frontier:
+                at = frontier.pop()
+                reached = np.flatnonzero(linked[at] & todo)
+                todo[reached] = False
+                links += [(int(nodes[at]), int(nodes[r])) for r in reached]
+                frontier += reached.tolist()
+    return links
+
+
+def _as_links(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+
+def possible_links(sketches: DataFrame, similarity: int) -> DataFrame:
+    """Links ``a, b`` that span each block's components of sets that may be linked, as far as size and sketch tell.
+
+    ``sketches`` has ``visits, node, n, bits``.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        sizes = table.column("n").to_numpy()
+        found, groups = table.column("bits").to_pylist(), {}
+        for at, bits in enumerate(found):
+            groups.setdefault(len(bits), []).append(at)
+        parts = [(np.array(g[k:k + 512]), np.frombuffer(b"".join(found[i] for i in g[k:k + 512]), np.uint8).reshape(-1, length))
+                 for length, g in groups.items() for k in range(0, len(g), 512)]
+        linked = np.zeros((len(sizes), len(sizes)), bool)
+        for i, (mine, a) in enumerate(parts):
+            for other, b in parts[i:]:
+                x, y = sizes[mine][:, None], sizes[other]
+                near = np.minimum(x, y) * 100 >= np.maximum(x, y) * similarity
+                if near.any():
+                    near &= differing_bits(a, b) * (100 + similarity) <= (x + y) * (100 - similarity)
+                    linked[np.ix_(mine, other)], linked[np.ix_(other, mine)] = near, near.T
+        return _as_links(_spanning_tree(table.column("node").to_numpy(), linked))
+
+    placed = sketches.select(F.explode("visits").alias("v"), "node", "n", "bits").select("v.*", "node", "n", "bits")
+    return placed.groupBy("block", "i", "j").applyInArrow(run, "a long, b long")
+
+
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bit for every value of the lower ``MARK_BITS`` bits of ``key``: whether a row has it."""
+    at = F.col("key").bitwiseAND((1 << MARK_BITS) - 1) + 1
+    found = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    marks = np.zeros((1 << MARK_BITS - 15, 1 << 12), np.uint8)
+    for row in found.collect():  # 2 MB for any corpus
+        marks[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return marks.ravel()
+
+
 def _spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
     """A spanning tree of every component that the links among these sets form."""
     sizes = np.array([len(s) for s in sets])
@@ -145,17 +230,7 @@ def _spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: int)
         block[row[lo:hi], column[lo:hi] - first] = 1
         overlap += block @ block.T
     linked = overlap * (100 + similarity) >= (sizes[:, None] + sizes) * similarity
-    links, todo = [], np.ones(len(sets), bool)
-    for start in range(len(sets)):
-        if todo[start]:
-            todo[start], frontier = False, [start]
-            while frontier:
-                at = frontier.pop()
-                reached = np.flatnonzero(linked[at] & todo)
-                todo[reached] = False
-                links += [(int(nodes[at]), int(nodes[r])) for r in reached]
-                frontier += reached.tolist()
-    return links
+    return _spanning_tree(nodes, linked)
 
 
 def block_links(sets: DataFrame, similarity: int) -> DataFrame:
@@ -165,8 +240,7 @@ def block_links(sets: DataFrame, similarity: int) -> DataFrame:
         for g in table.column("grams"):
             six = np.frombuffer(g.as_py(), np.uint8).reshape(-1, 6)  # the upper 48 bits of each hash
             found.append(np.pad(six, ((0, 0), (2, 0))).view(np.uint64).ravel())
-        links = _spanning_links(table.column("node").to_numpy(), found, similarity)
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+        return _as_links(_spanning_links(table.column("node").to_numpy(), found, similarity))
 
     placed = sets.select(F.explode("visits").alias("v"), "node", "grams").select("v.*", "node", "grams")
     return placed.groupBy("block", "i", "j").applyInArrow(run, "a long, b long")
@@ -249,19 +323,23 @@ def _grouped(docs: DataFrame, words: int, similarity: int, base: str) -> DataFra
     clusters = stored(_clusters(shared), "clusters")
     mixed = stored(_within_several(shared.drop("owner").join(clusters, "node"), "gram", "cluster").drop("owner"), "mixed-shingles")
     members = clusters.unionByName(_guests(mixed)).distinct()
-    sizes = info.where("node is not null").groupBy("node").agg(F.first("n").alias("n"))
-    visits = block_visits(_with_partner(members.join(sizes, "node"), similarity))
-    keys = info.groupBy("node").agg(F.min("key").alias("key")).join(visits, "node")
-
-    def ordered_sets(batches):
+    nodes = info.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    partnered = _with_partner(members.join(nodes.select("node", "n"), "node"), similarity)
+    sketches = block_visits(partnered, PART_SKETCHES, PART_SKETCHED).join(nodes, "node")
+    groups = connected_components(possible_links(sketches, similarity), f"{base}/groups").withColumnRenamed("root", "cluster")
+    visits = block_visits(groups.join(nodes.select("node", "n"), "node"))
+    keys = stored(info.groupBy("node").agg(F.min("key").alias("key")).join(visits, "node"), "visits")
+    marks = spark.sparkContext.broadcast(_marks(keys))
+
+    def sent_sets(batches):
         for batch in batches:
-            sets = [s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in shingle_sets(batch.column(2), words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())],
-                                             names=["node", "visits", "grams"])
+            at = batch.column(0).to_numpy() & ((1 << MARK_BITS) - 1)
+            batch = batch.filter(pa.array((marks.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            sets = [s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in shingle_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["key", "grams"])
 
-    once = docs.select("key", "text").join(keys, "key").dropDuplicates(["key", "node", "visits"])
-    sets = once.select("node", "visits", "text").mapInArrow(
-        ordered_sets, "node long, visits array<struct<block:long,i:int,j:int>>, grams binary")
+    sets = docs.select("key", "text").mapInArrow(sent_sets, "key long, grams binary")
+    sets = sets.join(keys, "key").dropDuplicates(["key", "node", "visits"])
     roots = connected_components(block_links(sets, similarity), f"{base}/components")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("key").alias("doc_key"))
     nodes = info.where("node is not null").groupBy("node").agg(F.min(place).alias("least")).join(roots, "node", "left")

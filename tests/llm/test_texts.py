@@ -179,3 +179,31 @@ def test_secrets_are_found_by_code_point_and_redacted(spark):
     clean = {r.doc_id: r.clean for r in found.collect()}
     assert clean[1] == "é😀 [secret]' end" and clean[3] == "key [secret] end" and clean[4] is None
     assert zlib.crc32(clean[8].encode()) == zlib.crc32(b"plain words only")
+
+
+@pytest.mark.parametrize("n", [10, 900, 1500, 40_000])
+def test_sketches_differ_in_no_more_bits_than_sets_in_members(n):
+    members = np.random.default_rng(n).integers(0, 1 << 63, 3 * n).astype(np.uint64)
+    a, near, far = members[:n], members[n // 10:n + n // 10], members[n:2 * n + n // 3]
+    bits = [np.frombuffer(shingle_join.sketch(s), np.uint8)[None] for s in (a, near, far)]
+    assert shingle_join.differing_bits(bits[0], bits[1]) <= 2 * (n // 10)
+    assert n // 3 < shingle_join.differing_bits(bits[0], bits[2]) <= len(a) + len(far)
+
+
+def test_only_sets_that_may_be_linked_are_sent_to_blocks(spark, monkeypatch):
+    sent = []
+    plain = shingle_join.block_links
+
+    def noted(sets, similarity):
+        sent.extend(r.node for r in sets.select("node").collect())
+        return plain(sets, similarity)
+
+    def text(group, own, shared, more):  # made-up words: the two texts of a group share the first ones
+        return " ".join([f"g{group}w{k}" for k in range(shared)] + [f"g{group}o{own}w{k}" for k in range(more)])
+
+    monkeypatch.setattr(shingle_join, "block_links", noted)
+    rows = [(2 * g + own, text(g, own, 31, 9)) for g in range(40) for own in range(2)]  # 60 percent in common
+    rows += [(100 + own, text(50, own, 39, 1)) for own in range(2)]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.doc_id != r.component_id} == {101}
+    assert len(sent) == 2
