@@ -9,6 +9,9 @@ are ``y`` divided by its sum.
 Only accounts that follow somebody pass anything on, so the steps run on those
 alone; all others get their value in one last step. After each step all values
 are scaled so that their sum solves the equation, which leaves few steps to do.
+
+Every join is a merge join. The values of all accounts are small enough to be
+broadcast for a long time, but each step would send them through the driver anew.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ DAMPING = 0.85
 
 def _step(values: DataFrame, edges: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
     """``account, y, before``: the next value of each account and the one it had."""
-    passed = edges.join(values.select("account", "y"), "account").select(
+    passed = edges.join(values.select("account", "y").hint("merge"), "account").select(
         F.col("friend").alias("account"), (F.col("y") * F.col("share")).alias("got"), F.lit(0.0).alias("y"))
     return passed.unionByName(accounts).groupBy("account").agg(
         (F.sum("got") * damping + 1).alias("y"), F.max("y").alias("before"))
@@ -46,9 +49,9 @@ def account_influence(lists: DataFrame, damping: float = DAMPING, tolerance: flo
 
         pairs = follow_edges(lists).where("user_name != friend")
         follows = stored(pairs.groupBy("user_name").agg((1 / F.count(F.lit(1))).alias("share")), "follows")
-        edges = stored(pairs.join(follows, "user_name").select(F.col("user_name").alias("account"), "friend", "share"), "edges")
+        edges = stored(pairs.join(follows.hint("merge"), "user_name").select(F.col("user_name").alias("account"), "friend", "share"), "edges")
         passing = follows.select(F.col("user_name").alias("account"))
-        inner = stored(edges.join(passing.select(F.col("account").alias("friend")), "friend", "left_semi"), "inner")
+        inner = stored(edges.join(passing.select(F.col("account").alias("friend")).hint("merge"), "friend", "left_semi"), "inner")
         values, step, change = passing.withColumn("y", F.lit(1.0)), 0, 1.0
         # What is still wrong after a step is at most damping / (1 - damping) of its change.
         while change * damping > tolerance / 2 * (1 - damping):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from skein.plans.influence import account_influence
+from skein.plans.influence import _step, account_influence
 from skein.sources.tables import read_table
 
 SCHEMA = "user_name string, friends array<string>"
@@ -55,3 +55,11 @@ def test_no_accounts(spark):
 def test_whole_follow_network(spark, odd):
     lists = read_table(spark, odd, "friend_list").select("user_name", "friends")
     _check(spark, [(r.user_name, r.friends) for r in lists.collect()])
+
+
+def test_no_step_sends_the_values_through_the_driver(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0)], "account string, friend string, share double")
+    values = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "account string, y double")
+    after = _step(values, edges, values.selectExpr("account", "0D as got", "y"), 0.85)
+    assert {r.account: r.y for r in after.collect()} == {"a": 1.0, "b": 1.85}
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
