@@ -25,6 +25,7 @@ def test_a_table_of_several_files_streams_like_one_file(spark, sf001, tmp_path):
         query = _drain(table_stream(spark, folder, "topic_log", TOPIC_SCHEMA, limit), name)
         assert spark.table(name).count() == whole.count()
         assert limit is None or len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+        spark.catalog.dropTempView(name)  # every database lists it
     parts = events.q_topic_person_events(spark, str(tmp_path))
     assert parts.count() == events.q_topic_person_events(spark, sf001).count() > 0
 

@@ -120,6 +120,7 @@ def test_preview_shows_the_stream(spark):
     folder = _write_batches(spark, [[1, 2]])
     records = read_topic_stream(spark, "parquet", {"recursiveFileLookup": "true"}, folder, TOPIC_SCHEMA)
     assert preview(events.person_events(records), "preview_test").count() == 2
+    spark.catalog.dropTempView("preview_test")
 
 
 def test_stream_window_counts_lie_between_exact_and_no_drop(spark, sf01):
