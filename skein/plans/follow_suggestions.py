@@ -11,11 +11,15 @@ no more members of another group than it needs. The result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.operators.ordering import WindowSpec, ordered_window, top_k_per_group
-from skein.operators.pairs import LEFT_PART, RIGHT_PART, dealt_sides
+from skein.operators.pair_blocks import coded_lists, compare_in_blocks, pair_sums
 from skein.plans.friends import EDGES_CTE_SQL, follow_edges
 from skein.sources.tables import read_table
 
@@ -39,6 +43,17 @@ def _shared_rare(edges: DataFrame, users: DataFrame) -> DataFrame:
     return counted.join(own, "user_name").join(other, "suggestion").select("user_name", "suggestion", common.alias("common"))
 
 
+def _shared_stars(left: pa.Table, right: pa.Table, same: bool) -> Iterator[pa.RecordBatch]:
+    """How many popular names every two teams share, for each of the two; a team shares all of its names with itself."""
+    for one, two in [(left, right)] if same else [(left, right), (right, left)]:
+        teams, others = (pa.concat_arrays(side["team"].chunks) for side in (one, two))
+        members = pa.concat_arrays(two["members"].chunks)
+        for lo, met, common in pair_sums(*coded_lists(one["stars"], two["stars"])[:2], lambda x, y: None):
+            row, col = np.nonzero(met)
+            yield pa.RecordBatch.from_arrays([teams.take(pa.array(lo + row)), others.take(pa.array(col)), pa.array(common[row, col]),
+                                              members.take(pa.array(col))], names=["team", "other", "common", "others"])
+
+
 def _shared_popular(users: DataFrame, n: int) -> DataFrame:
     """For each user, enough of those who share the most popular names: no one else can be among the first ``n``.
 
@@ -49,11 +64,7 @@ def _shared_popular(users: DataFrame, n: int) -> DataFrame:
     groups = fans.groupBy("stars").agg(F.min("user_name").alias("team"), F.count(F.lit(1)).alias("members"))
     fans = fans.join(groups, "stars").select(
         "user_name", "team", _level(F.col("follows") + n + 1).alias("depth")).checkpoint()
-    left, right = dealt_sides(groups.select("team", "members", F.explode("stars").alias("star")), ["star"], "team")
-    on = ["star", LEFT_PART, RIGHT_PART]
-    right = right.select(*on, F.col("team").alias("other"), F.col("members").alias("others"))
-    alike = left.drop("members").join(right, on).groupBy("team", "other").agg(
-        F.count(F.lit(1)).alias("common"), F.first("others").alias("others")).checkpoint()
+    alike = compare_in_blocks(groups, "team", _shared_stars, "team string, other string, common long, others long").checkpoint()
 
     # The least number of shared names that still matters to a team at each depth.
     higher = Window.partitionBy("team").orderBy(F.desc("common")).rowsBetween(Window.unboundedPreceding, -1)

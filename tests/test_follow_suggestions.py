@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from skein.plans.follow_suggestions import friend_suggestions
+from skein.plans.follow_suggestions import _shared_stars, friend_suggestions
 
 
 def _brute_force(lists, n):
@@ -35,3 +36,12 @@ def test_followers_of_one_popular_name_form_no_pairs(spark):
     assert {(r.user_name, r.suggestion, r.rank) for r in found} == {
         ("f00001", "f00000", 1), ("f00001", "f00002", 2), ("f00001", "f00003", 3),
         ("f59999", "f00000", 1), ("f59999", "f00001", 2), ("f59999", "f00002", 3)}
+
+
+def test_two_parts_of_teams_are_compared_both_ways_without_a_join():
+    left, right = (pa.table({"team": teams, "members": members, "stars": stars}) for teams, members, stars in (
+        (["a", "b"], [5, 6], [["x", "y"], ["z"]]), (["c"], [7], [["x", "y", "w"]])))
+    found = pa.Table.from_batches(_shared_stars(left, right, False)).to_pydict()
+    assert list(zip(*found.values())) == [("a", "c", 2, 7), ("c", "a", 2, 5)]
+    own = pa.Table.from_batches(_shared_stars(right, right, True)).to_pylist()
+    assert own == [{"team": "c", "other": "c", "common": 3, "others": 7}]
