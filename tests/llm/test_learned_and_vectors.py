@@ -4,6 +4,7 @@ import random
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from skein.llm import chat_format, components, inner_product, near_neighbours, toxicity
@@ -31,6 +32,16 @@ def test_classifier_generalises_to_held_out_rows(spark):
     assert 0 <= scored[900].toxicity == scored[901].toxicity < 0.5
 
 
+def test_classifier_learns_from_every_labelled_document(spark):
+    # Made up: 1500 invented insults, each in three of 4500 toxic texts, and as many clean texts.
+    rows = [(n, f"zlonk{n % 1500}x" if n < 4500 else "kadan lofel", "xx", int(n < 4500)) for n in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    insults = pa.array([f"zlonk{n}x" for n in range(1500)])
+    known = [model.rows(f[a:b])[:, 0].any() for f, s in toxicity.text_features(insults) for a, b in zip(s[:-1], s[1:])]
+    assert np.mean(known) > 0.9
+
+
 def test_one_class_gives_a_constant_score(spark):
     docs = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
