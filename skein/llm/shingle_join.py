@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
+from skein.llm.key_marks import key_marks, with_marked_keys
 from skein.llm.set_blocks import block_visits
 from skein.llm.word_hashes import WHITE_SPACE, mix, words_of
 from skein.session import scratch_folder, scratch_path
@@ -47,8 +48,6 @@ SKETCH_LENGTH = 1024
 #: Half a block of sketches: so many of them, or so many n-grams of all their sets.
 PART_SKETCHES = 2048
 PART_SKETCHED = 1 << 22
-#: Documents are marked in a table of so many bits (as a power of two) before their sets are sent.
-MARK_BITS = 24
 
 
 def shingle_sets(texts: pa.Array, words: int):
@@ -202,17 +201,6 @@ def possible_links(sketches: DataFrame, similarity: int) -> DataFrame:
     return placed.groupBy("block", "i", "j").applyInArrow(run, "a long, b long")
 
 
-def _marks(keys: DataFrame) -> np.ndarray:
-    """A bit for every value of the lower ``MARK_BITS`` bits of ``key``: whether a row has it."""
-    at = F.col("key").bitwiseAND((1 << MARK_BITS) - 1) + 1
-    found = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    marks = np.zeros((1 << MARK_BITS - 15, 1 << 12), np.uint8)
-    for row in found.collect():  # 2 MB for any corpus
-        marks[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return marks.ravel()
-
-
 def _spanning_links(nodes: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
     """A spanning tree of every component that the links among these sets form."""
     sizes = np.array([len(s) for s in sets])
@@ -329,12 +317,11 @@ def _grouped(docs: DataFrame, words: int, similarity: int, base: str) -> DataFra
     groups = connected_components(possible_links(sketches, similarity), f"{base}/groups").withColumnRenamed("root", "cluster")
     visits = block_visits(groups.join(nodes.select("node", "n"), "node"))
     keys = stored(info.groupBy("node").agg(F.min("key").alias("key")).join(visits, "node"), "visits")
-    marks = spark.sparkContext.broadcast(_marks(keys))
+    marks = spark.sparkContext.broadcast(key_marks(keys))
 
     def sent_sets(batches):
         for batch in batches:
-            at = batch.column(0).to_numpy() & ((1 << MARK_BITS) - 1)
-            batch = batch.filter(pa.array((marks.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            batch = with_marked_keys(batch, marks.value)
             sets = [s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["key", "grams"])
 
